@@ -16,8 +16,13 @@ from tradeflows.operators import enrich as E
 from tradeflows.operators import profile as P
 from tradeflows.operators import sampling as S
 from tradeflows.operators import summary as M
+from tradeflows.plans import batch as B
+from tradeflows.plans.options import RunOptions
+from tradeflows.plans.options import validate_run_options as validate_options_table
 from tradeflows.plans.release import Release, read_tables
-from tradeflows.schema import DEFAULT_FRACTION, ENRICHED_COLUMNS, ROW_ID
+from tradeflows.runtime import output_root, under
+from tradeflows.schema import DEFAULT_FRACTION, ENRICHED_COLUMNS, ENRICHED_SCHEMA, ROW_ID
+from tradeflows.sinks import files as W
 from tradeflows.sources.lookups import read_table as read_table_file
 
 # Seed of the repeatable samples drawn by the named jobs.
@@ -250,3 +255,81 @@ def discover_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed merge keys between the flows and each lookup."""
     left, rights = _key_tables(spark, data_dir)
     return P.discover_join_keys(left, rights)
+
+
+# --- options, batch runs and outputs ---------------------------------------------
+
+# Output names of the named batch runs, placed below ``runtime.output_root``.
+RUN_OUTPUT = "/out/run/flows.parquet"
+SAMPLED_RUN_OUTPUT = "/out/run_sampled/flows.parquet"
+WRITE_OUTPUT = "/out/write/flows"
+
+
+def validate_run_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every submitted option set checked, with its output paths."""
+    requests = read_tables(spark, data_dir, ("run_requests",))["run_requests"]
+    return validate_options_table(requests)
+
+
+def _run(spark: SparkSession, data_dir: str, output_file: str, use_sample: bool):
+    r = _release(spark, data_dir)
+    opts = RunOptions(r.input_dir, output_file, "parquet", use_sample, DEFAULT_FRACTION, SAMPLE_SEED)
+    return B.run_trade_job(r, opts, output_root(spark))
+
+
+def run_trade_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch with sampling off; returns the data it wrote."""
+    return B.read_output(spark, _run(spark, data_dir, RUN_OUTPUT, False), "parquet")
+
+
+def run_trade_job_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch with the default stratified sample; returns the data it wrote."""
+    return B.read_output(spark, _run(spark, data_dir, SAMPLED_RUN_OUTPUT, True), "parquet")
+
+
+def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of a batch run with sampling off, read back from its file."""
+    return B.read_manifest(spark, _run(spark, data_dir, RUN_OUTPUT, False).metadata_path)
+
+
+def _write(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
+    r = _release(spark, data_dir)
+    r.require_accepted()
+    path = under(output_root(spark), f"{WRITE_OUTPUT}.{file_format}")
+    W.write_data(r.enriched(), path, file_format)
+    return W.read_data(spark, path, file_format, ENRICHED_SCHEMA)
+
+
+def write_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched flows written as Parquet and read back."""
+    return _write(spark, data_dir, "parquet")
+
+
+def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched flows written as CSV and read back."""
+    return _write(spark, data_dir, "csv")
+
+
+def write_feather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched flows written as Arrow IPC files and read back."""
+    return _write(spark, data_dir, "feather")
+
+
+def write_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary report written as the single summary file and read back by position."""
+    path = under(output_root(spark), WRITE_OUTPUT + "_summary.csv")
+    W.write_summary(M.summarize(_release(spark, data_dir).enriched()), path)
+    return W.read_summary(spark, path)
+
+
+def convert_flows_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean flows converted to one Parquet table, rejected files listed beside it."""
+    root = output_root(spark)
+    return B.convert_flows_to_parquet(
+        _release(spark, data_dir), under(root, "/out/convert/clean_flows.parquet"),
+        under(root, "/out/convert/rejected_files.parquet"))
+
+
+def export_enriched_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched flows written as Parquet partitioned by year, read back whole."""
+    return B.export_enriched_by_year(_release(spark, data_dir), under(output_root(spark), "/out/by_year/flows.parquet"))
