@@ -352,6 +352,34 @@ SELECT right_table, left_column, right_column, 'overlap' AS reason, CAST(contain
        CAST(jaccard AS DOUBLE) AS jaccard
 FROM scored WHERE containment >= 0.9""")
 
+VALIDATE_RUN_OPTIONS_SQL = r"""
+SELECT request_id, requested_at, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN base || '.' || file_format END AS data_path,
+       CASE WHEN reason IS NULL THEN base || '_summary.csv' END AS summary_path,
+       CASE WHEN reason IS NULL THEN base || '_metadata.json' END AS metadata_path,
+       CASE WHEN reason IS NULL AND sampling THEN frac END AS sample_fraction
+FROM (
+  SELECT request_id, requested_at, file_format, sampling, frac,
+         regexp_replace(output_file, '([^/])\.[^/.]*$', '\1') AS base,
+         CASE WHEN input_dir IS NULL THEN 'missing_input_dir'
+              WHEN output_file IS NULL THEN 'missing_output_file'
+              WHEN file_format IS NULL OR file_format NOT IN ('parquet', 'feather', 'csv') THEN 'unsupported_format'
+              WHEN sampling AND (isnan(frac) OR frac < 0 OR frac > 1) THEN 'bad_fraction' END AS reason
+  FROM (SELECT *, coalesce(use_sample, true) AS sampling, coalesce(sample_frac, 0.01)::DOUBLE AS frac
+        FROM run_requests))"""
+
+RUN_MANIFEST_SQL = _with(ENRICHED_CTE, """
+SELECT (SELECT arg_min(parent, length(parent)) FROM parents) AS input_directory,
+       '/out/run/flows.parquet' AS output_file, 'parquet' AS file_format, false AS use_sample,
+       CAST(NULL AS DOUBLE) AS sample_fraction, CAST(NULL AS BIGINT) AS seed,
+       (SELECT count(*) FROM enriched) AS total_rows_processed,
+       (SELECT count(*) FROM status) AS total_files_processed,
+       (SELECT count(*) FROM status WHERE reason IS NOT NULL) AS files_rejected""")
+
+WRITE_SUMMARY_SQL = "SELECT position AS line_no, country, exporter_total, product_code, product_description, " \
+    "product_total, year, year_total, metric, value FROM (" + SUMMARY_REPORT_SQL + ")"
+
+
 # Job name -> the SQL stating its result.
 ORACLE_SQL = {
     "catalog_files": CATALOG_FILES_SQL,
@@ -387,4 +415,7 @@ ORACLE_SQL = {
     "shared_key_columns": SHARED_KEY_COLUMNS_SQL,
     "renamed_key_columns": RENAMED_KEY_COLUMNS_SQL,
     "discover_join_keys": DISCOVER_JOIN_KEYS_SQL,
+    "validate_run_options": VALIDATE_RUN_OPTIONS_SQL,
+    "run_manifest": RUN_MANIFEST_SQL,
+    "write_summary": WRITE_SUMMARY_SQL,
 }

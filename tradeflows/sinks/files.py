@@ -160,3 +160,9 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
 def write_json_record(spark: SparkSession, path: str, record: dict) -> str:
     """Publish one JSON object as the single file ``path``, null fields kept."""
     return write_text_file(spark, path, json.dumps(record, ensure_ascii=False) + "\n")
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster file system."""
+    _, p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
