@@ -30,14 +30,20 @@ def missing_to_null(c) -> Column:
 
 
 def parse_integer(c) -> Column:
-    """BIGINT when the trimmed, non-missing text is a sign and digits, else null."""
-    t = missing_to_null(c)
+    """BIGINT when the trimmed text is a sign and digits, else null.
+
+    No missing token consists of digits, so the pattern alone rules them out.
+    """
+    t = F.trim(_col(c))
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
 def parse_number(c) -> Column:
-    """DOUBLE when the trimmed, non-missing text is a decimal number, else null."""
-    t = missing_to_null(c)
+    """DOUBLE when the trimmed text is a decimal number, else null.
+
+    No missing token (NaN included) matches the number pattern.
+    """
+    t = F.trim(_col(c))
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
@@ -49,11 +55,7 @@ def is_bad_integer(c) -> Column:
 def is_bad_number(c) -> Column:
     """True when the text is present, not a missing token, and not a number."""
     t = F.trim(_col(c))
-    return (
-        _col(c).isNotNull()
-        & ~t.isin(*MISSING_TOKENS)
-        & ~F.coalesce(t.rlike(NUMBER_PATTERN) & parse_number(c).isNotNull(), F.lit(False))
-    )
+    return _col(c).isNotNull() & ~t.rlike(NUMBER_PATTERN) & ~t.isin(*MISSING_TOKENS)
 
 
 def pad_code(c, width: int = PRODUCT_CODE_WIDTH) -> Column:

@@ -48,19 +48,31 @@ def row_ok(records: DataFrame):
     return ~bad
 
 
+def _typed(records: DataFrame, token_flags: bool = False) -> DataFrame:
+    """Typed columns plus ``row_ok`` (and missing-token flags of v and q when asked)."""
+    flags = [F.coalesce(is_missing_token(_text(records, c)), F.lit(False)).alias(f"_tok_{c}")
+             for c in MEASURES] if token_flags else []
+    typed = records.select(
+        "file_name", "line_no",
+        *[parse_integer(_text(records, c)).alias(c) for c in INTEGER_KEYS],
+        missing_to_null(_text(records, "k")).alias("k"),
+        *[parse_number(_text(records, c)).alias(c) for c in MEASURES],
+        *[F.coalesce(is_bad_number(_text(records, c)), F.lit(False)).alias(f"_bad_{c}") for c in MEASURES],
+        *flags,
+    )
+    # A second projection reads the parsed values instead of parsing again.
+    ok = F.col("t").isNotNull() & F.col("i").isNotNull() & F.col("j").isNotNull() & ~F.col("_bad_v") & ~F.col("_bad_q")
+    return typed.select("file_name", "line_no", *INTEGER_KEYS, "k", *MEASURES, ok.alias("row_ok"),
+                        *[f"_tok_{c}" for c in MEASURES if token_flags])
+
+
 def scan_flows(records: DataFrame) -> DataFrame:
     """Type every raw row: BIGINT t, i, j; text k; DOUBLE v, q; plus ``row_ok``.
 
     Nothing is dropped or filled; text the schema cannot hold becomes null and
     marks the row as not ok.
     """
-    return records.select(
-        "file_name", "line_no",
-        *[parse_integer(_text(records, c)).alias(c) for c in INTEGER_KEYS],
-        missing_to_null(_text(records, "k")).alias("k"),
-        *[parse_number(_text(records, c)).alias(c) for c in MEASURES],
-        row_ok(records).alias("row_ok"),
-    )
+    return _typed(records)
 
 
 def quarantine_bad_rows(records: DataFrame) -> DataFrame:
@@ -85,12 +97,12 @@ def flow_file_stats(records: DataFrame) -> DataFrame:
     file holding a large share of all rows costs no more than any other, and
     the year in the file name is parsed once per group instead of per row.
     """
-    ok = row_ok(records)
-    t = parse_integer(_text(records, "t"))
-    by_year = records.groupBy(F.col("file_name"), t.alias("_t")).agg(
+    typed = _typed(records, token_flags=True)
+    ok = F.col("row_ok")
+    by_year = typed.groupBy(F.col("file_name"), F.col("t").alias("_t")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.coalesce(is_missing_token(_text(records, "v")), F.lit(False))).alias("missing_v"),
-        F.count_if(F.coalesce(is_missing_token(_text(records, "q")), F.lit(False))).alias("missing_q"),
+        F.count_if(F.col("_tok_v")).alias("missing_v"),
+        F.count_if(F.col("_tok_q")).alias("missing_q"),
         F.count_if(~ok).alias("bad_rows"),
         F.min(F.when(~ok, F.col("line_no"))).alias("first_bad_line"),
     )
@@ -174,7 +186,12 @@ def union_flows(records: DataFrame, status: DataFrame, keep_q_flag: bool = False
     separate rows.  Rejected files contribute nothing.
     """
     accepted = small_side(accepted_files(status))
-    typed = scan_flows(records).drop("row_ok")
+    typed = records.select(
+        "file_name", "line_no",
+        *[parse_integer(_text(records, c)).alias(c) for c in INTEGER_KEYS],
+        missing_to_null(_text(records, "k")).alias("k"),
+        *[parse_number(_text(records, c)).alias(c) for c in MEASURES],
+    )
     out = typed.join(accepted, "file_name", "inner")
     cols = ["file_name", "line_no", "t", "i", "j", "k", "v", "q"]
     return out.select(*cols, "_has_q") if keep_q_flag else out.select(*cols)
