@@ -72,14 +72,20 @@ class Release:
 
     def require_accepted(self) -> None:
         """Fail when no flow file is accepted."""
-        if self.status().where(F.col("accepted")).limit(1).count() == 0:
-            raise ValueError("no flow file was accepted")
+        def check():
+            if self.status().where(F.col("accepted")).limit(1).count() == 0:
+                raise ValueError("no flow file was accepted")
+            return True
+        self._once("accepted", check)
 
     def union(self) -> DataFrame:
+        """Typed rows of the accepted files; fails when no file is accepted."""
+        self.require_accepted()
         return C.union_flows(self.records, self.status())
 
     def clean(self) -> DataFrame:
-        """Clean flows: file_name, line_no, t, i, j, k, v, q."""
+        """Clean flows: file_name, line_no, t, i, j, k, v, q; fails when no file is accepted."""
+        self.require_accepted()
         return C.clean_flows(self.records, self.status())
 
     def enriched(self, keep: tuple = ()) -> DataFrame:
