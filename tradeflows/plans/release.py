@@ -44,6 +44,22 @@ class Release:
         folder = input_dir if input_dir is not None else input_folder(t["flow_files"])
         return cls(t["flow_files"], t["flow_records"], t["countries"], t["products"], folder)
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "Release":
+        """A release read straight from a folder of CSV files."""
+        from tradeflows.sources import folder as D
+        from tradeflows.sources.lookups import read_lookup_csv
+        from tradeflows.schema import ROLE_FLOWS
+        D.register_for_workers()
+        listing = materialize(D.list_folder(spark, folder))
+        root = input_folder(listing)
+        files = file_listing(listing, root)
+        lookups = require_lookups(files.select("path", "file_name", "role", "selected"))
+        flow_paths = files.where((F.col("role") == ROLE_FLOWS) & F.col("selected")).select("path")
+        records = materialize(D.read_flow_records(flow_paths))
+        return cls(listing, records, read_lookup_csv(spark, lookups["countries"]),
+                   read_lookup_csv(spark, lookups["products"]), root)
+
     def _once(self, key, build):
         if key not in self._cache:
             self._cache[key] = build()
