@@ -23,8 +23,10 @@ CSV_WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": '""', "lineSep": "\n",
 }
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "",
-                    "emptyValue": ""}
+CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": ""}
+# Spark reads both an empty field and a quoted empty text as null; a quoted
+# empty text is first read as this marker, then turned back into ''.
+_EMPTY_MARK = "\u0000"
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
@@ -40,8 +42,17 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by ``write_csv`` back with the given schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    """Read CSV written by ``write_csv`` back with the given schema.
+
+    Empty fields become null and quoted empty texts become ''.
+    """
+    from pyspark.sql import functions as F
+    df = spark.read.options(**CSV_READ_OPTIONS).option("emptyValue", _EMPTY_MARK).schema(schema).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def write_feather(df: DataFrame, path: str) -> str:
