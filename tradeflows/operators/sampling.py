@@ -7,7 +7,7 @@ input, fraction and seed give the same rows however the data is split.
 Picking the k smallest hashes of a stratum by sorting the whole stratum in
 one task would stall on a hot stratum.  Instead each row's hash falls into
 one of 2^bits buckets, with bits chosen per stratum so a bucket holds about
-as many rows as the stratum keeps (between 1,024 and 1,048,576).  A small
+as many rows as the stratum keeps (between 16 and 1,048,576).  A small
 histogram of bucket counts gives, per stratum, the bucket where the kept
 count is reached: buckets below it are kept whole, buckets above it are
 dropped before any shuffle, and only the rows of that one boundary bucket are
@@ -27,7 +27,7 @@ from tradeflows.schema import DEFAULT_FRACTION, STRATA
 
 _MASK63 = 0x7FFFFFFFFFFFFFFF
 _TWO63 = float(2 ** 63)
-_MIN_BUCKET, _MAX_BUCKET = 1 << 10, 1 << 20
+_MIN_BUCKET, _MAX_BUCKET = 1 << 4, 1 << 20
 
 
 def check_fraction(fraction) -> float:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflows.runtime import materialize
 from tradeflows.schema import METRIC_LABELS, TOP_N
 
 
@@ -182,8 +183,12 @@ def summary_report(exporters: DataFrame, products: DataFrame, years: DataFrame,
 
 
 def summarize(enriched: DataFrame, n: int = TOP_N) -> DataFrame:
-    """The summary report of ``enriched`` from one aggregation pass."""
-    blocks = summary_blocks(summary_aggregate(enriched), n)
+    """The summary report of ``enriched`` from one aggregation pass.
+
+    The aggregate, bounded by the code and name domains, is checkpointed once
+    and the four blocks are read from it.
+    """
+    blocks = summary_blocks(materialize(summary_aggregate(enriched)), n)
     return summary_report(blocks["exporters"], blocks["products"], blocks["years"], blocks["metrics"])
 
 

@@ -29,6 +29,23 @@ def read_tables(spark: SparkSession, data_dir: str, names=TABLES) -> dict[str, D
     return {n: spark.read.parquet(f"{data_dir.rstrip('/')}/{n}.parquet") for n in names}
 
 
+def _snapshot(spark: SparkSession, data_dir: str, names) -> tuple:
+    """Size, file count and modification time of each table, to notice a changed table."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for n in names:
+        p = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{n}.parquet")
+        fs = p.getFileSystem(conf)
+        summary = fs.getContentSummary(p)
+        out.append((n, summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()))
+    return tuple(out)
+
+
+# Releases opened from tables in this process, by session, folder and table snapshot.
+_OPENED: dict = {}
+
+
 @dataclass
 class Release:
     listing: DataFrame
@@ -40,9 +57,18 @@ class Release:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, input_dir: str | None = None) -> "Release":
-        t = read_tables(spark, data_dir, ("flow_records", "flow_files", "countries", "products"))
-        folder = input_dir if input_dir is not None else input_folder(t["flow_files"])
-        return cls(t["flow_files"], t["flow_records"], t["countries"], t["products"], folder)
+        """The release stored as tables in ``data_dir``.
+
+        Opening the same unchanged tables again in one session returns the same
+        release, so its per-file verdicts are computed once for all jobs.
+        """
+        names = ("flow_records", "flow_files", "countries", "products")
+        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), input_dir, _snapshot(spark, data_dir, names))
+        if key not in _OPENED:
+            t = read_tables(spark, data_dir, names)
+            folder = input_dir if input_dir is not None else input_folder(t["flow_files"])
+            _OPENED[key] = cls(t["flow_files"], t["flow_records"], t["countries"], t["products"], folder)
+        return _OPENED[key]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Release":

@@ -50,14 +50,22 @@ def under(root: str, path: str) -> str:
     return root.rstrip("/") + "/" + path.lstrip("/")
 
 
+# Row counts of plans already checked in this process, by application and plan.
+_COUNTED: dict = {}
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is within ``limit``.
 
     The count is taken first, so a lookup that grows past the bound falls back
     to a shuffle join chosen by the planner (and split by AQE when skewed).
+    A plan counted before in the session is not counted again.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    seen = _COUNTED.get(key)
+    if seen is None or not seen[0].sameSemantics(df):
+        seen = _COUNTED[key] = (df, df.count())
+    return F.broadcast(df) if seen[1] <= limit else df
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -69,4 +77,10 @@ def materialize(df: DataFrame) -> DataFrame:
     that produced them.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Kept in memory while the checkpoint is written, so the result is
+    # computed once rather than once for the action and once for the write.
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
