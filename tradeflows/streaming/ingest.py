@@ -185,10 +185,12 @@ class FlowIngest:
 def table_records(records: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """``records_for`` over a table of raw rows: the rows of the given files.
 
-    The file names of one micro-batch are few, so they are broadcast and the
-    table is filtered by a semi join (pruning file partitions when the table
-    is partitioned by file name).
+    A micro-batch names at most ``max_files_per_trigger`` files, so their
+    names are gathered and applied as a filter on ``file_name``; when the
+    table is partitioned by file name, the scan reads only those files'
+    folders instead of the whole table.
     """
     def rows_of(names: DataFrame) -> DataFrame:
-        return records.join(F.broadcast(names.distinct()), "file_name", "left_semi")
+        wanted = sorted({r["file_name"] for r in names.select("file_name").distinct().collect()})
+        return records.where(F.col("file_name").isin(wanted))
     return rows_of
