@@ -71,8 +71,11 @@ class Release:
         return _OPENED[key]
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Release":
-        """A release read straight from a folder of CSV files."""
+    def from_folder(cls, spark: SparkSession, folder: str, chunk_bytes: int | None = None) -> "Release":
+        """A release read straight from a folder of CSV files.
+
+        Flow files are read in byte ranges of ``chunk_bytes`` (64 MiB unless given).
+        """
         from tradeflows.sources import folder as D
         from tradeflows.sources.lookups import read_lookup_csv
         from tradeflows.schema import ROLE_FLOWS
@@ -81,8 +84,8 @@ class Release:
         root = input_folder(listing)
         files = file_listing(listing, root)
         lookups = require_lookups(files.select("path", "file_name", "role", "selected"))
-        flow_paths = files.where((F.col("role") == ROLE_FLOWS) & F.col("selected")).select("path")
-        records = materialize(D.read_flow_records(flow_paths))
+        flow_paths = files.where((F.col("role") == ROLE_FLOWS) & F.col("selected")).select("path", "size_bytes", "header")
+        records = materialize(D.read_flow_records(flow_paths, chunk_bytes or D.CHUNK_BYTES))
         return cls(listing, records, read_lookup_csv(spark, lookups["countries"]),
                    read_lookup_csv(spark, lookups["products"]), root)
 

@@ -9,8 +9,9 @@ differently or lack one), with the file name and line number of each row.
 
 Spark's CSV reader binds columns by position and does not report line
 numbers, so flow files are read by a small Arrow CSV reader inside the tasks:
-the file list is spread over the cluster, one file per task, and each task
-streams its file in bounded blocks.
+each file is cut into byte ranges, the lines starting in each range are
+counted in parallel, and every range is then parsed in its own task with its
+first line number known -- so a very large file is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -58,61 +59,153 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.join(headers, "path", "left")
 
 
-def _read_flow_files(batches):
+# Flow files are read in pieces of this many bytes, so one large file is
+# spread over many tasks.
+CHUNK_BYTES = 64 << 20
+
+_CHUNK_SCHEMA = "path string, chunk long, start long, end long, header string, line_starts long"
+
+
+def _line_starts(batches):
+    """Count the lines that start inside each byte range of a file.
+
+    A line starts at offset 0 or right after a newline; each line belongs to
+    the range holding its first byte.
+    """
+    for pdf in batches:
+        counts = []
+        for path, start, end in zip(pdf["path"], pdf["start"], pdf["end"]):
+            fs, local = _fs_and_path(path)
+            first = max(int(start), 1) - 1
+            with fs.open_input_file(local) as f:
+                f.seek(first)
+                data = f.read(max(int(end) - 1 - first, 0))
+            counts.append(data.count(b"\n") + (1 if int(start) == 0 else 0))
+        out = pdf.copy()
+        out["line_starts"] = counts
+        yield out
+
+
+def _parse_chunks(batches):
+    """Parse the lines starting in each byte range into raw flow rows."""
+    import io
+
+    import numpy as np
     import pandas as pd
     import pyarrow as pa
     import pyarrow.csv as pcsv
     cols = list(FLOW_COLUMNS)
     for pdf in batches:
-        for p in pdf["path"]:
-            fs, local = _fs_and_path(p)
-            name = p.rsplit("/", 1)[-1]
-            with fs.open_input_stream(local) as f:
-                head = f.read(1 << 16).decode("utf-8", errors="replace")
-            names = head.splitlines()[0].lstrip("\ufeff").split(",") if head else []
+        for path, start, end, header, first_line in zip(
+                pdf["path"], pdf["start"], pdf["end"], pdf["header"], pdf["first_line"]):
+            start, end, first_line = int(start), int(end), int(first_line)
+            names = header.lstrip("\ufeff").split(",") if header else []
             if not names:
                 continue
-            bad = []
+            fs, local = _fs_and_path(path)
+            with fs.open_input_file(local) as f:
+                size = f.size()
+                lo = max(start, 1) - 1
+                f.seek(lo)
+                head = f.read(min(end, size) - lo)
+                # The last line starting in the range may run past its end.
+                tail = b""
+                if not head.endswith(b"\n") and end < size:
+                    while True:
+                        piece = f.read(1 << 16)
+                        if not piece:
+                            break
+                        cut = piece.find(b"\n")
+                        if cut >= 0:
+                            tail += piece[:cut + 1]
+                            break
+                        tail += piece
+            buf = head + tail
+            if start == 0:
+                # Skip the header line.
+                cut = buf.find(b"\n")
+                buf = b"" if cut < 0 else buf[cut + 1:]
+                line = 2
+            else:
+                # Skip the end of the line that started in the previous range.
+                cut = buf.find(b"\n")
+                buf = b"" if cut < 0 else buf[cut + 1:]
+                line = first_line
+            if not buf:
+                continue
+            # Blank lines are skipped but still counted.
+            raw = np.frombuffer(buf, dtype=np.uint8)
+            breaks = np.flatnonzero(raw == 10)
+            starts = np.concatenate(([0], breaks + 1))
+            ends = np.concatenate((breaks, [len(buf)]))
+            if starts[-1] == len(buf):
+                starts, ends = starts[:-1], ends[:-1]
+            lengths = ends - starts
+            blank = (lengths == 0) | ((lengths == 1) & (raw[np.minimum(starts, len(buf) - 1)] == 13))
+            offsets = np.arange(len(starts))
+            if blank.any():
+                buf = b"\n".join(buf[a:b] for a, b in zip(starts[~blank], ends[~blank])) + b"\n"
+                offsets = offsets[~blank]
+            if not len(offsets):
+                continue
+            invalid = []
 
-            def keep_bad(row, bad=bad):
-                bad.append(row.number)
+            def on_invalid(row, invalid=invalid):
+                invalid.append((row.number, row.text))
                 return "skip"
 
-            with fs.open_input_stream(local) as f:
-                reader = pcsv.open_csv(
-                    f,
-                    read_options=pcsv.ReadOptions(block_size=1 << 22),
-                    parse_options=pcsv.ParseOptions(invalid_row_handler=keep_bad),
-                    convert_options=pcsv.ConvertOptions(
-                        column_types={c: pa.string() for c in names},
-                        strings_can_be_null=False, quoted_strings_can_be_null=False, null_values=[],
-                    ),
-                )
-                line = 2
-                for batch in reader:
-                    out = {"file_name": [name] * batch.num_rows,
-                           "line_no": range(line, line + batch.num_rows)}
-                    for c in cols:
-                        out[c] = (batch.column(names.index(c)).to_pandas() if c in names
-                                  else [None] * batch.num_rows)
-                    line += batch.num_rows
-                    yield pd.DataFrame(out)
+            table = pcsv.read_csv(
+                io.BytesIO(buf),
+                read_options=pcsv.ReadOptions(column_names=names, use_threads=False),
+                parse_options=pcsv.ParseOptions(invalid_row_handler=on_invalid, ignore_empty_lines=False),
+                convert_options=pcsv.ConvertOptions(
+                    column_types={c: pa.string() for c in names},
+                    strings_can_be_null=False, quoted_strings_can_be_null=False, null_values=[],
+                ),
+            )
+            skipped = sorted(n for n, _ in invalid if n is not None)
+            positions = np.arange(1, table.num_rows + len(skipped) + 1)
+            kept = positions[~np.isin(positions, skipped)] if skipped else positions
+            out = {"file_name": [path.rsplit("/", 1)[-1]] * table.num_rows,
+                   "line_no": offsets[kept - 1] + line}
+            for c in cols:
+                out[c] = table.column(names.index(c)).to_pandas() if c in names else [None] * table.num_rows
+            if table.num_rows:
+                yield pd.DataFrame(out)
+            # A line with the wrong number of fields is kept as a row no column
+            # can hold, so its file is rejected; blank lines are skipped.
+            bad = [n for n, _ in invalid if n is not None]
             if bad:
-                # Lines with the wrong number of fields: kept as rows no column can hold,
-                # so the file is rejected like any file with a bad value.
-                yield pd.DataFrame({"file_name": [name] * len(bad),
-                                    "line_no": [b if b is not None else -1 for b in bad],
+                yield pd.DataFrame({"file_name": [path.rsplit("/", 1)[-1]] * len(bad),
+                                    "line_no": [int(offsets[n - 1]) + line for n in bad],
                                     **{c: [None] * len(bad) for c in cols}})
 
 
-def read_flow_records(listing: DataFrame) -> DataFrame:
+def read_flow_records(listing: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Raw flow rows of the listed files (text bound by header name).
 
-    ``listing`` needs a ``path`` column; pass the flow files of a catalog.
+    ``listing`` needs ``path``, ``size_bytes`` and ``header`` columns; pass the
+    flow files of a catalog.  Each file is cut into byte ranges of
+    ``chunk_bytes``: one pass counts the lines starting in each range, a
+    running sum over the ranges of a file gives each range's first line
+    number, and a second pass parses every range in its own task.  Flow files
+    hold numbers and codes, with no line breaks inside quoted fields.
     """
-    n = max(1, listing.count())
-    paths = listing.select("path").repartition(min(n, 100_000))
-    return paths.mapInPandas(_read_flow_files, RECORD_SCHEMA)
+    from pyspark.sql import Window
+    n_chunks = F.greatest(F.ceil(F.col("size_bytes") / F.lit(chunk_bytes)), F.lit(1)).cast("long")
+    chunks = listing.select(
+        "path", "header", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)).alias("chunk"),
+        "size_bytes",
+    ).select(
+        "path", "chunk", (F.col("chunk") * chunk_bytes).alias("start"),
+        F.least((F.col("chunk") + 1) * chunk_bytes, F.col("size_bytes")).alias("end"), "header",
+    )
+    spread = max(1, chunks.count())
+    counted = chunks.repartition(min(spread, 100_000)).mapInPandas(_line_starts, _CHUNK_SCHEMA)
+    w = Window.partitionBy("path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = counted.withColumn("first_line", F.coalesce(F.sum("line_starts").over(w), F.lit(0)) + 1)
+    numbered = numbered.repartition(min(spread, 100_000))
+    return numbered.mapInPandas(_parse_chunks, RECORD_SCHEMA)
 
 
 def register_for_workers() -> None:
