@@ -110,9 +110,14 @@ def test_bad_options_fail_before_any_work(release, scratch):
 def test_duplicate_country_code_fans_out(spark):
     files = dict(EDGE_FILES)
     files["country_codes_V1.csv"] += "4,Afghanistan (old),AF,AFG\n"
-    e = Release.from_folder(spark, write_release(files)).enriched()
+    release = Release.from_folder(spark, write_release(files))
+    e = release.enriched()
     # Code 4 is exporter in two rows and importer in three rows of the clean flows.
     assert e.count() == 7 + 2 + 3
+    # Totals from code pairs count the same fan-out copies as the labelled rows.
+    exact = [tuple(r) for r in M.top_exporters(e).collect()]
+    assert [tuple(r) for r in M.approx_top_exporters(release.clean(), release.countries()).collect()] == exact
+    assert exact[0] == ("Korea, Rep.", 80.0)
 
 
 def test_missing_lookup_is_an_error(spark):

@@ -186,15 +186,17 @@ def union_flows(records: DataFrame, status: DataFrame, keep_q_flag: bool = False
     separate rows.  Rejected files contribute nothing.
     """
     accepted = small_side(accepted_files(status))
-    typed = records.select(
+    # Rows of rejected files leave before any text is parsed.
+    kept = records.join(accepted, "file_name", "inner")
+    typed = kept.select(
         "file_name", "line_no",
         *[parse_integer(_text(records, c)).alias(c) for c in INTEGER_KEYS],
         missing_to_null(_text(records, "k")).alias("k"),
         *[parse_number(_text(records, c)).alias(c) for c in MEASURES],
+        "_has_q",
     )
-    out = typed.join(accepted, "file_name", "inner")
     cols = ["file_name", "line_no", "t", "i", "j", "k", "v", "q"]
-    return out.select(*cols, "_has_q") if keep_q_flag else out.select(*cols)
+    return typed.select(*cols, "_has_q") if keep_q_flag else typed.select(*cols)
 
 
 def fill_measures(flows: DataFrame) -> DataFrame:

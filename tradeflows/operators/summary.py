@@ -216,13 +216,30 @@ def approx_unique_products(enriched: DataFrame, lg_config_k: int = 14) -> DataFr
     )
 
 
-def approx_top_exporters(enriched: DataFrame, n: int = TOP_N) -> DataFrame:
-    """The largest exporters by trade value, for reports that accept bounded error.
-
-    Exporter names form a small, fixed domain, so the per-name partial
-    aggregate leaves each task with at most one row per name and the final
-    shuffle carries only those rows; estimating instead of summing would not
-    make the job cheaper.  The totals returned are therefore exact, which
-    meets any error bound.
+def approx_top_exporters(clean: DataFrame, countries: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The largest exporter names by trade value, from code-level totals.
+
+    Instead of labelling every flow and grouping by name, the clean flows are
+    reduced to one total per (exporter code, importer code) pair -- a table
+    bounded by the square of the country codes -- and only those totals meet
+    the lookup.  A flow's enriched copies are one per matching exporter row
+    times one per matching importer row (product codes are unique), so each
+    pair total is weighted by its importer's number of lookup rows before
+    the exporter rows give it their names.  No per-row join or string
+    grouping runs over the flows, and the totals meet any error bound
+    because they are exact up to the order of addition.
     """
-    return top_exporters(enriched, n)
+    pairs = clean.groupBy("i", "j").agg(F.sum("v").alias("_v"))
+    copies = countries.groupBy(F.col("country_code").alias("j")).agg(F.count(F.lit(1)).alias("_copies"))
+    by_exporter = (
+        pairs.join(F.broadcast(copies), "j", "left")
+        .groupBy("i").agg(F.sum(F.col("_v") * F.coalesce(F.col("_copies"), F.lit(1))).alias("_v"))
+    )
+    names = countries.where(F.col("country_name").isNotNull()).select(
+        F.col("country_code").alias("i"), F.col("country_name").alias("country"))
+    return (
+        by_exporter.join(F.broadcast(names), "i")
+        .groupBy("country").agg(F.sum("_v").alias("total_trade_value"))
+        .orderBy(F.col("total_trade_value").desc(), F.col("country").asc())
+        .limit(n)
+    )

@@ -198,7 +198,9 @@ def approx_unique_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_exporters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.approx_top_exporters(_release(spark, data_dir).enriched())
+    """The largest exporters from per-code-pair totals, without labelling every flow."""
+    r = _release(spark, data_dir)
+    return M.approx_top_exporters(r.clean(), r.countries())
 
 
 # --- sampling -------------------------------------------------------------------
