@@ -29,7 +29,7 @@ def test_shared_key_columns(spark):
 
 
 def test_key_discovery_finds_only_the_real_key(spark):
-    # The two-table fixture of the original helper's test.
+    # Made-up tables: only i shares its values with country_code.
     main = spark.createDataFrame([(1, 4, 7, 10), (2, 5, 8, 20), (3, 6, 9, 30)], "i long, j long, k long, value long")
     aux = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "country_code long, country_name string")
     got = [(r["right_table"], r["left_column"], r["right_column"], r["containment"], r["jaccard"])
