@@ -46,3 +46,14 @@ def test_top_exporters_is_a_partial_aggregate_and_top_k(spark, data_root):
     text = plan(jobs.top_exporters(spark, f"{data_root}/sf0.001"))
     assert "partial_sum" in text
     assert "TakeOrderedAndProject" in text
+
+
+def test_sample_shuffles_only_candidate_rows(spark, data_root):
+    from tradeflows.operators.sampling import stratified_sample
+    from tradeflows.schema import ENRICHED_COLUMNS, ROW_ID
+    e = Release.from_tables(spark, f"{data_root}/sf0.001").enriched(keep=ROW_ID)
+    text = plan(stratified_sample(e, 0.25, 1, output_columns=ENRICHED_COLUMNS))
+    # The stratum sizes and boundaries arrive as broadcasts; only the rows at or
+    # below each stratum's boundary bucket are exchanged, by (stratum, bucket).
+    assert nodes(text, "Exchange") == 1
+    assert re.search(r"Arguments: hashpartitioning\(t#\d+L, i#\d+L, j#\d+L, _b#\d+L", text)

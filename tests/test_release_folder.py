@@ -131,3 +131,16 @@ def test_no_accepted_flow_file_is_an_error(spark):
     release = Release.from_folder(spark, write_release(files))
     with pytest.raises(ValueError, match="no flow file was accepted"):
         release.clean()
+
+
+@pytest.mark.parametrize("fmt", ["csv", "feather"])
+def test_batch_in_other_formats(spark, release, scratch, fmt):
+    opts = RunOptions(release.input_dir, "/run/flows.parquet", fmt, True, 0.5, 3)
+    result = run_trade_job(release, opts, scratch)
+    assert result.data_path.endswith(f"/run/flows.{fmt}")
+    back = read_output(spark, result, fmt)
+    # Strata of the clean flows hold 1 or 2 rows here; half of each, rounded to even.
+    assert back.count() == result.manifest["total_rows_processed"]
+    assert result.manifest["use_sample"] is True and result.manifest["sample_fraction"] == 0.5
+    assert result.manifest["seed"] == 3
+    assert os.path.exists(os.path.join(scratch, "run/flows_summary.csv"))

@@ -7,7 +7,8 @@ input, fraction and seed give the same rows however the data is split.
 Picking the k smallest hashes of a stratum by sorting the whole stratum in
 one task would stall on a hot stratum.  Instead each row's hash falls into
 one of 2^bits buckets, with bits chosen per stratum so a bucket holds about
-as many rows as the stratum keeps (between 16 and 1,048,576).  A small
+as many rows as the stratum keeps (between 16 and 1,048,576), and never
+more than 2^20 buckets per stratum.  A small
 histogram of bucket counts gives, per stratum, the bucket where the kept
 count is reached: buckets below it are kept whole, buckets above it are
 dropped before any shuffle, and only the rows of that one boundary bucket are
@@ -28,6 +29,7 @@ from tradeflows.schema import DEFAULT_FRACTION, STRATA
 _MASK63 = 0x7FFFFFFFFFFFFFFF
 _TWO63 = float(2 ** 63)
 _MIN_BUCKET, _MAX_BUCKET = 1 << 4, 1 << 20
+_MAX_BITS = 20
 
 
 def check_fraction(fraction) -> float:
@@ -81,7 +83,7 @@ def stratified_sample(df: DataFrame, fraction: float = DEFAULT_FRACTION, seed: i
     m = kept_count(n, f)
     bucket_rows = F.least(F.greatest(m, F.lit(_MIN_BUCKET)), F.lit(_MAX_BUCKET))
     bits = F.when(n <= bucket_rows, F.lit(0)).otherwise(
-        F.least(F.ceil(F.log2(n.cast("double") / bucket_rows.cast("double"))), F.lit(62)).cast("int"))
+        F.least(F.ceil(F.log2(n.cast("double") / bucket_rows.cast("double"))), F.lit(_MAX_BITS)).cast("int"))
     sizes = (
         df.groupBy(*strata).agg(F.count(F.lit(1)).alias("_n"))
         .select(*strata, m.alias("_m"), bits.alias("_bits"))
