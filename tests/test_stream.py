@@ -70,3 +70,25 @@ def test_stream_matches_batch_across_restarts(spark, release, scratch):
     # Nothing new: a restart takes no file twice.
     FlowIngest(**kwargs).run_available()
     assert ingest.clean_flows().count() == 7
+
+
+def test_stream_over_a_landing_folder_of_csv_files(spark, scratch):
+    from fixtures import EDGE_FILES
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    release = Release.from_folder(spark, write_release())
+    kwargs = dict(output_dir=os.path.join(scratch, "out"), checkpoint_dir=os.path.join(scratch, "ckpt"),
+                  countries=release.countries(), products=release.products(), max_files_per_trigger=2)
+    names = sorted(k for k in EDGE_FILES if k.startswith("BACI_HS02_Y"))
+    for wave in (names[:1], names[1:]):
+        for n in wave:
+            with open(os.path.join(landing, n), "w") as f:
+                f.write(EDGE_FILES[n])
+        FlowIngest.watching_folder(spark, landing, **kwargs).run_available()
+    ingest = FlowIngest.watching_folder(spark, landing, **kwargs)
+
+    def key(r):
+        return tuple("" if v is None else str(v) for v in r)
+    assert sorted(map(key, ingest.clean_flows().collect())) == sorted(map(key, release.clean().collect()))
+    assert [r["file_name"] for r in ingest.rejected_files().collect()] == ["BACI_HS02_Y2022_V1.csv"]
+    assert sorted(tuple(r) for r in ingest.yearly_totals().collect()) == [(2020, 66.0), (2021, 47.0)]

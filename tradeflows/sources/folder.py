@@ -48,6 +48,20 @@ def _first_lines(batches):
         yield pd.DataFrame({"path": pdf["path"], "header": headers})
 
 
+def with_headers(files: DataFrame) -> DataFrame:
+    """``files`` (with a ``path`` column) plus each CSV file's first line as ``header``."""
+    n = max(1, files.count())
+    headers = files.select("path").repartition(min(n, 1024)).mapInPandas(_first_lines, _HEADER_SCHEMA)
+    return files.drop("header").join(headers, "path", "left")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as the file system names it (with its scheme), as listings report paths."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Recursive listing of ``folder``: path, size_bytes, modified_at, header."""
     files = (

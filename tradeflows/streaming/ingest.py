@@ -83,10 +83,26 @@ class FlowIngest:
     input_dir: str
     output_dir: str
     checkpoint_dir: str
-    records_for: Callable[[DataFrame], DataFrame]
+    records_for: Callable[[DataFrame], DataFrame] | None
     countries: DataFrame | None = None
     products: DataFrame | None = None
     max_files_per_trigger: int = 1
+    watch_csv_files: bool = False
+
+    @classmethod
+    def watching_folder(cls, spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
+                        countries: DataFrame | None = None, products: DataFrame | None = None,
+                        max_files_per_trigger: int = 1) -> "FlowIngest":
+        """A stream over a landing folder of CSV files themselves.
+
+        New files in ``landing_dir`` (not its sub-folders) are the notices;
+        each micro-batch reads its flow files' header lines and rows straight
+        from the files, cut into byte ranges as the batch reader does.
+        """
+        from tradeflows.sources.folder import qualified
+        folder = qualified(spark, landing_dir)
+        return cls(spark, folder, folder, output_dir, checkpoint_dir, None, countries, products,
+                   max_files_per_trigger, watch_csv_files=True)
 
     # Output folders.
     @property
@@ -107,6 +123,18 @@ class FlowIngest:
 
     def notices(self) -> DataFrame:
         """The stream of arrival notices, oldest first."""
+        if self.watch_csv_files:
+            files = (
+                self.spark.readStream.format("binaryFile")
+                .schema("path string, modificationTime timestamp, length long, content binary")
+                .option("maxFilesPerTrigger", self.max_files_per_trigger)
+                .option("latestFirst", "false")
+                .load(self.notices_dir)
+            )
+            return files.select(
+                "path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"),
+                F.lit(None).cast("string").alias("header"),
+            )
         return (
             self.spark.readStream.schema(LISTING_SCHEMA)
             .option("maxFilesPerTrigger", self.max_files_per_trigger)
@@ -117,9 +145,16 @@ class FlowIngest:
     def process_batch(self, notices: DataFrame, batch_id: int) -> None:
         """Judge, clean and write the flow files of one micro-batch."""
         files = file_listing(notices, self.input_dir).where(F.col("role") == ROLE_FLOWS)
+        if self.watch_csv_files:
+            from tradeflows.sources import folder as D
+            D.register_for_workers()
+            files = D.with_headers(files)
         files = files.persist()
         try:
-            rows = self.records_for(files.select("file_name"))
+            if self.watch_csv_files:
+                rows = D.read_flow_records(files).persist()
+            else:
+                rows = self.records_for(files.select("file_name"))
             status = C.flow_file_status(files, rows).persist()
             try:
                 clean = C.clean_flows(rows, status)
@@ -135,6 +170,8 @@ class FlowIngest:
                      .write.mode("overwrite").parquet(f"{self.yearly_dir}/{part}"))
             finally:
                 status.unpersist()
+                if self.watch_csv_files:
+                    rows.unpersist()
         finally:
             files.unpersist()
 
