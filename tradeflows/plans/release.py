@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradeflows.operators import clean as C
 from tradeflows.operators.enrich import enrich_flows
-from tradeflows.runtime import materialize
+from tradeflows.runtime import materialize, stage_table
 from tradeflows.sources.catalog import file_listing, input_folder, require_lookups
 from tradeflows.sources.lookups import load_countries, load_products
 
@@ -85,7 +85,7 @@ class Release:
         files = file_listing(listing, root)
         lookups = require_lookups(files.select("path", "file_name", "role", "selected"))
         flow_paths = files.where((F.col("role") == ROLE_FLOWS) & F.col("selected")).select("path", "size_bytes", "header")
-        records = materialize(D.read_flow_records(flow_paths, chunk_bytes or D.CHUNK_BYTES))
+        records = stage_table(D.read_flow_records(flow_paths, chunk_bytes or D.CHUNK_BYTES), "flow_records")
         return cls(listing, records, read_lookup_csv(spark, lookups["countries"]),
                    read_lookup_csv(spark, lookups["products"]), root)
 

@@ -68,6 +68,20 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(df) if seen[1] <= limit else df
 
 
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    For large intermediate results read by several later passes, such as the
+    raw rows parsed out of CSV files: the columnar copy is written once, later
+    passes scan only the columns they need, and a lost executor does not
+    send the job back to the source files.
+    """
+    import uuid
+    path = f"{shared_dir(df.sparkSession).rstrip('/')}/tradeflows-staging/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a small intermediate result to the shared checkpoint folder and read it back.
 
