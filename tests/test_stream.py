@@ -6,7 +6,6 @@ from datetime import datetime, timedelta, timezone
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tradeflows.operators import clean as C
 from tradeflows.operators.enrich import enrich_flows

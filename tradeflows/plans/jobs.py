@@ -9,7 +9,6 @@ files place them under ``runtime.output_root(spark)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeflows.operators import clean as C
 from tradeflows.operators import enrich as E
