@@ -58,7 +58,8 @@ def test_feather_empty_input_keeps_schema(spark, scratch):
 def test_summary_file(spark, scratch):
     report = spark.createDataFrame(
         [(1, "Korea, Rep.", 40.0, "851712", 'Say "hi"', 75.5, 2020, 66.0, "Total Trade Value", 113.0),
-         (2, None, None, None, None, None, 2021, 47.0, "Unique Countries", 9.0)],
+         (2, None, None, None, None, None, 2021, 47.0, "Unique Countries", 9.0),
+         (3, "", 1.5, "000001", "two\nlines", 0.1, None, None, None, None)],
         "position long, country string, exporter_total double, product_code string, product_description string, "
         "product_total double, year long, year_total double, metric string, value double")
     path = os.path.join(scratch, "out_summary.csv")
@@ -67,9 +68,12 @@ def test_summary_file(spark, scratch):
     assert lines[0] == ",".join(SUMMARY_HEADER)
     assert lines[1] == '"Korea, Rep.",40.0,851712,"Say ""hi""",75.5,2020,66.0,Total Trade Value,113.0'
     assert lines[2] == ",,,,,2021,47.0,Unique Countries,9.0"
+    assert lines[3] == '"",1.5,000001,"two'
     back = W.read_summary(spark, path).collect()
-    assert [r["line_no"] for r in back] == [1, 2]
+    assert [r["line_no"] for r in back] == [1, 2, 3]
     assert back[0]["product_description"] == 'Say "hi"' and back[1]["country"] is None
+    assert back[2]["country"] == "" and back[2]["product_description"] == "two\nlines"
+    assert back[2]["product_code"] == "000001" and back[2]["year"] is None
     assert [f for f in os.listdir(scratch) if f.endswith(".tmp")] == []
 
 

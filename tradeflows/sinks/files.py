@@ -8,8 +8,6 @@ are written as single files through the cluster file system from the driver.
 
 from __future__ import annotations
 
-import csv
-import io
 import json
 import uuid
 
@@ -121,14 +119,21 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> str:
     return path
 
 
+def _csv_field(value) -> str:
+    """One CSV field: nulls empty, '' as a quoted empty text, quotes doubled when needed."""
+    if value is None:
+        return ""
+    text = repr(value) if isinstance(value, float) else str(value)
+    if text == "" or any(ch in text for ch in ',"\r\n'):
+        return '"' + text.replace('"', '""') + '"'
+    return text
+
+
 def summary_csv_text(rows: list) -> str:
     """The summary file: the fixed header line, then one line per position."""
-    buf = io.StringIO()
-    w = csv.writer(buf, lineterminator="\n", quoting=csv.QUOTE_MINIMAL, doublequote=True)
-    w.writerow(SUMMARY_HEADER)
-    for r in rows:
-        w.writerow(["" if v is None else (repr(v) if isinstance(v, float) else str(v)) for v in r])
-    return buf.getvalue()
+    lines = [",".join(_csv_field(h) for h in SUMMARY_HEADER)]
+    lines += [",".join(_csv_field(v) for v in r) for r in rows]
+    return "\n".join(lines) + "\n"
 
 
 def write_summary(report: DataFrame, path: str) -> str:
@@ -161,7 +166,7 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
     """The summary file's data lines by column position, numbered from 1."""
     from pyspark.sql import functions as F
     from pyspark.sql import Window
-    df = spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "true").schema(SUMMARY_FILE_SCHEMA).csv(path)
+    df = read_csv(spark, path, SUMMARY_FILE_SCHEMA)
     # The file is one small partition read in order; number its lines as read.
     df = df.withColumn("_i", F.monotonically_increasing_id())
     return df.select(F.row_number().over(Window.orderBy("_i")).cast("bigint").alias("line_no"),
