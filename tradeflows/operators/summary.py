@@ -26,6 +26,36 @@ def top_exporters(enriched: DataFrame, n: int = TOP_N) -> DataFrame:
     )
 
 
+def top_importers(enriched: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The ``n`` importer names with the largest total v; ties go to the lower name.
+
+    The counterpart of ``top_exporters``: the same flows seen from the buying side.
+    """
+    return (
+        enriched.where(F.col("importer_name").isNotNull())
+        .groupBy("importer_name").agg(F.sum("v").alias("total_trade_value"))
+        .orderBy(F.col("total_trade_value").desc(), F.col("importer_name").asc())
+        .limit(n)
+        .select(F.col("importer_name").alias("country"), "total_trade_value")
+    )
+
+
+def trade_balance(enriched: DataFrame) -> DataFrame:
+    """Exports, imports and their difference per year and country code.
+
+    Each flow counts as an export of its exporter code and an import of its
+    importer code; both sides are aggregated in one pass with map-side
+    combining, so a hot exporter is reduced inside each task.
+    """
+    sides = enriched.select("t", F.inline(F.array(
+        F.struct(F.col("i").alias("country_code"), F.col("v").alias("exports"), F.lit(0.0).alias("imports")),
+        F.struct(F.col("j").alias("country_code"), F.lit(0.0).alias("exports"), F.col("v").alias("imports")),
+    )))
+    return sides.groupBy(F.col("t").alias("year"), "country_code").agg(
+        F.sum("exports").alias("exports"), F.sum("imports").alias("imports"),
+    ).withColumn("balance", F.col("exports") - F.col("imports"))
+
+
 def top_products(enriched: DataFrame, n: int = TOP_N) -> DataFrame:
     """The ``n`` (k, description) pairs with the largest total v; ties by k, then description."""
     return (

@@ -155,6 +155,16 @@ def top_exporters(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.top_exporters(_release(spark, data_dir).enriched())
 
 
+def top_importers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten importer names with the largest total trade value."""
+    return M.top_importers(_release(spark, data_dir).enriched())
+
+
+def trade_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports, imports and balance per year and country code."""
+    return M.trade_balance(_release(spark, data_dir).enriched())
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.top_products(_release(spark, data_dir).enriched())
 

@@ -211,6 +211,19 @@ SELECT exporter_name AS country, sum(v) AS total_trade_value
 FROM enriched WHERE exporter_name IS NOT NULL
 GROUP BY exporter_name ORDER BY total_trade_value DESC, country LIMIT 10""")
 
+TOP_IMPORTERS_SQL = _with(ENRICHED_CTE, """
+SELECT importer_name AS country, sum(v) AS total_trade_value
+FROM enriched WHERE importer_name IS NOT NULL
+GROUP BY importer_name ORDER BY total_trade_value DESC, country LIMIT 10""")
+
+TRADE_BALANCE_SQL = _with(ENRICHED_CTE, """
+SELECT year, country_code, sum(exports) AS exports, sum(imports) AS imports,
+       sum(exports) - sum(imports) AS balance
+FROM (SELECT t AS year, i AS country_code, v AS exports, 0.0 AS imports FROM enriched
+      UNION ALL
+      SELECT t, j, 0.0, v FROM enriched)
+GROUP BY year, country_code""")
+
 TOP_PRODUCTS_SQL = _with(ENRICHED_CTE, """
 SELECT k AS product_code, description AS product_description, sum(v) AS total_trade_value
 FROM enriched WHERE k IS NOT NULL AND description IS NOT NULL
@@ -403,6 +416,8 @@ ORACLE_SQL = {
     "unmatched_codes": UNMATCHED_CODES_SQL,
     "top_exporters": TOP_EXPORTERS_SQL,
     "top_products": TOP_PRODUCTS_SQL,
+    "top_importers": TOP_IMPORTERS_SQL,
+    "trade_balance": TRADE_BALANCE_SQL,
     "yearly_totals": YEARLY_TOTALS_SQL,
     "top_exporters_by_year": TOP_EXPORTERS_BY_YEAR_SQL,
     "total_trade": TOTAL_TRADE_SQL,
