@@ -152,6 +152,7 @@ def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- summaries ------------------------------------------------------------------
 
 def top_exporters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten exporter names with the largest total trade value."""
     return M.top_exporters(_release(spark, data_dir).enriched())
 
 
@@ -166,30 +167,37 @@ def trade_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten (code, description) pairs with the largest total trade value."""
     return M.top_products(_release(spark, data_dir).enriched())
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total trade value per year, the summary's time series."""
     return M.yearly_totals(_release(spark, data_dir).enriched())
 
 
 def top_exporters_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest exporter names within each year, ranked."""
     return M.top_exporters_by_year(_release(spark, data_dir).enriched())
 
 
 def total_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total trade value of all enriched flows (0.0 when there are none)."""
     return M.total_trade(_release(spark, data_dir).enriched())
 
 
 def unique_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct exporters plus distinct importers, and the true distinct country count."""
     return M.unique_countries(_release(spark, data_dir).enriched())
 
 
 def unique_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct product codes, compared as text."""
     return M.unique_products(_release(spark, data_dir).enriched())
 
 
 def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three headline figures of the summary as (metric, value) rows."""
     return M.summary_metrics(_release(spark, data_dir).enriched())
 
 
@@ -199,10 +207,12 @@ def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_unique_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimates of distinct exporters, importers and countries."""
     return M.approx_unique_countries(_release(spark, data_dir).enriched())
 
 
 def approx_unique_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct product codes."""
     return M.approx_unique_products(_release(spark, data_dir).enriched())
 
 
