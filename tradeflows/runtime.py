@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Largest lookup, in rows, that is copied to every executor.  Country and
 # product lookups hold a few thousand rows; anything beyond this bound is
 # joined by a shuffle instead.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 OUTPUT_ROOT_CONF = "spark.tradeflows.outputRoot"
 
