@@ -54,3 +54,24 @@ def test_sample_plan_predicts_the_sample(release, column, fraction):
     # A sub-multiset of the enriched rows.
     extra = sample.exceptAll(e.select(*ENRICHED_COLUMNS))
     assert extra.count() == 0
+
+
+def test_estimates_stay_within_five_percent(release):
+    e = release.enriched()
+    exact = M.unique_countries(e).first()
+    approx = M.approx_unique_countries(e).first()
+    n_i = e.select("i").distinct().count()
+    n_j = e.select("j").distinct().count()
+    assert abs(approx["approx_exporters"] - n_i) <= 0.05 * n_i
+    assert abs(approx["approx_importers"] - n_j) <= 0.05 * n_j
+    assert abs(approx["approx_countries"] - exact["distinct_countries"]) <= 0.05 * exact["distinct_countries"]
+    products = M.unique_products(e).first()[0]
+    assert abs(M.approx_unique_products(e).first()[0] - products) <= 0.05 * products
+
+
+def test_code_pair_ranking_matches_labelled_ranking(release):
+    exact = M.top_exporters(release.enriched()).collect()
+    approx = M.approx_top_exporters(release.clean(), release.countries()).collect()
+    assert [r["country"] for r in approx] == [r["country"] for r in exact]
+    for a, b in zip(approx, exact):
+        assert a["total_trade_value"] == pytest.approx(b["total_trade_value"], rel=1e-9)
