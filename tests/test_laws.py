@@ -75,3 +75,16 @@ def test_code_pair_ranking_matches_labelled_ranking(release):
     assert [r["country"] for r in approx] == [r["country"] for r in exact]
     for a, b in zip(approx, exact):
         assert a["total_trade_value"] == pytest.approx(b["total_trade_value"], rel=1e-9)
+
+
+def test_estimates_hold_for_many_codes(spark):
+    # 300,000 made-up product codes, each repeated, with exporter codes up to 50,000.
+    df = spark.range(0, 600_000).select(
+        (F.col("id") % 50_000).alias("i"), (F.col("id") % 7_000).alias("j"),
+        F.format_string("%06d", F.col("id") % 300_000).alias("k"))
+    got = M.approx_unique_products(df).first()[0]
+    assert abs(got - 300_000) <= 0.05 * 300_000
+    c = M.approx_unique_countries(df).first()
+    assert abs(c["approx_exporters"] - 50_000) <= 2_500
+    assert abs(c["approx_importers"] - 7_000) <= 350
+    assert abs(c["approx_countries"] - 50_000) <= 2_500
