@@ -57,3 +57,14 @@ def test_sample_shuffles_only_candidate_rows(spark, data_root):
     # below each stratum's boundary bucket are exchanged, by (stratum, bucket).
     assert nodes(text, "Exchange") == 1
     assert re.search(r"Arguments: hashpartitioning\(t#\d+L, i#\d+L, j#\d+L, _b#\d+L", text)
+
+
+def test_scan_joins_and_partial_aggregate_share_one_generated_stage(spark, data_root):
+    df = jobs.top_exporters(spark, f"{data_root}/sf0.001")
+    df.collect()
+    executed = df._jdf.queryExecution().executedPlan().toString()
+    partial = re.search(r"\*\((\d+)\) HashAggregate\(keys=\[exporter_name#\d+\], functions=\[partial_sum", executed)
+    assert partial, executed
+    stage = partial.group(1)
+    # Every lookup join runs inside the same generated stage as the partial aggregate.
+    assert len(re.findall(rf"\*\({stage}\) BroadcastHashJoin", executed)) == 4
