@@ -100,11 +100,20 @@ def total_trade(enriched: DataFrame) -> DataFrame:
 
 
 def unique_countries(enriched: DataFrame) -> DataFrame:
-    """Distinct exporters plus distinct importers, and the true distinct country count."""
-    both = enriched.select("i", "j", F.explode(F.array("i", "j")).alias("_c"))
-    return both.agg(
-        (F.count_distinct("i") + F.count_distinct("j")).cast("bigint").alias("unique_countries"),
-        F.count_distinct("_c").cast("bigint").alias("distinct_countries"),
+    """Distinct exporters plus distinct importers, and the true distinct country count.
+
+    One GROUPING SETS pass reduces the flows to their distinct exporter and
+    importer codes (a table bounded by the code domain); both counts come
+    from that small table.
+    """
+    codes = enriched.groupingSets([[F.col("i")], [F.col("j")]], "i", "j").agg(F.grouping_id().alias("_g"))
+    codes = codes.select(
+        F.when(F.col("_g") == 1, F.col("i")).alias("_e"),
+        F.when(F.col("_g") == 2, F.col("j")).alias("_m"),
+    )
+    return codes.agg(
+        (F.count("_e") + F.count("_m")).cast("bigint").alias("unique_countries"),
+        F.count_distinct(F.coalesce("_e", "_m")).cast("bigint").alias("distinct_countries"),
     )
 
 
