@@ -88,3 +88,18 @@ def test_estimates_hold_for_many_codes(spark):
     assert abs(c["approx_exporters"] - 50_000) <= 2_500
     assert abs(c["approx_importers"] - 7_000) <= 350
     assert abs(c["approx_countries"] - 50_000) <= 2_500
+
+
+def test_empty_input_gives_zero_figures(spark):
+    from tradeflows.schema import ENRICHED_SCHEMA
+    empty = spark.createDataFrame([], ENRICHED_SCHEMA)
+    assert M.total_trade(empty).first()[0] == 0.0
+    assert tuple(M.unique_countries(empty).first()) == (0, 0)
+    assert M.unique_products(empty).first()[0] == 0
+    assert [tuple(r) for r in M.summary_metrics(empty).collect()] == [
+        ("Total Trade Value", 0.0), ("Unique Countries", 0.0), ("Unique Products", 0.0)]
+    report = M.summarize(empty).collect()
+    assert [(r["position"], r["metric"], r["value"], r["country"], r["year"]) for r in report] == [
+        (1, "Total Trade Value", 0.0, None, None), (2, "Unique Countries", 0.0, None, None),
+        (3, "Unique Products", 0.0, None, None)]
+    assert M.top_exporters(empty).count() == 0 and M.yearly_totals(empty).count() == 0
