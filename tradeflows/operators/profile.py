@@ -174,11 +174,13 @@ def renamed_key_columns(left: DataFrame, rights: list[tuple[str, DataFrame]],
     """Same-family column pairs whose left values mostly occur on the right.
 
     containment = |L n R| / |L| and jaccard = |L n R| / |L u R| over distinct
-    non-null values.  Pairs are only reported, never joined on.
+    non-null values; the best-matching pairs come first.  Pairs are only
+    reported, never joined on.
     """
     scored = _scores(_overlaps(_same_family_only(left, rights), rights, same_name=False))
     return scored.where((F.col("l_size") > 0) & (F.col("containment") >= min_containment)).select(
-        "right_table", "left_column", "right_column", "containment", "jaccard")
+        "right_table", "left_column", "right_column", "containment", "jaccard",
+    ).orderBy(F.col("jaccard").desc(), "right_table", "left_column", "right_column")
 
 
 def _same_family_only(left: DataFrame, rights) -> DataFrame:
@@ -225,4 +227,4 @@ def discover_join_keys(left: DataFrame, rights: list[tuple[str, DataFrame]],
         "right_table", "left_column", "right_column",
         F.when(same_name, "same_name").otherwise("overlap").alias("reason"),
         "containment", "jaccard",
-    )
+    ).orderBy(F.col("jaccard").desc_nulls_last(), "right_table", "left_column", "right_column")
