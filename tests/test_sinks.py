@@ -82,3 +82,16 @@ def test_json_record_keeps_nulls(spark, scratch):
     W.write_json_record(spark, path, {"a": None, "b": 1})
     W.write_json_record(spark, path, {"a": None, "b": 2})
     assert json.load(open(path)) == {"a": None, "b": 2}
+
+
+def test_reads_arrow_files_written_elsewhere(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.feather as feather
+    folder = os.path.join(scratch, "plain")
+    os.makedirs(folder)
+    for n in range(2):
+        feather.write_feather(pa.table({"code": [f"00000{n}"], "value": [float(n)]}), os.path.join(folder, f"p{n}.feather"))
+    back = W.read_feather(spark, folder)
+    assert sorted(tuple(r) for r in back.collect()) == [("000000", 0.0), ("000001", 1.0)]
+    one = W.read_feather(spark, os.path.join(folder, "p1.feather"))
+    assert [tuple(r) for r in one.collect()] == [("000001", 1.0)]
