@@ -62,13 +62,16 @@ def sample_plan(enriched: DataFrame, fractions=(("kept_default", DEFAULT_FRACTIO
 
 
 def stratified_sample(df: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = 0,
-                      strata=STRATA, enabled: bool = True, output_columns=None) -> DataFrame:
+                      strata=STRATA, enabled: bool = True, output_columns=None,
+                      hash_columns=None) -> DataFrame:
     """Exactly round(n * fraction) rows of every stratum, drawn by a seeded hash.
 
-    The hash covers every column of ``df``; row-identity columns that are not
-    part of the output (``output_columns`` leaves them out) let identical rows
-    be drawn independently.  Returns ``df`` unchanged when ``enabled`` is
-    false.  The fraction is checked before any work.
+    The hash covers ``hash_columns`` (every column of ``df`` by default);
+    row-identity columns that are not part of the output (``output_columns``
+    leaves them out) let identical rows be drawn independently.  Rows that
+    share a hash are ordered by all their values, so the draw stays
+    repeatable whatever columns are hashed.  Returns ``df`` unchanged when
+    ``enabled`` is false.  The fraction is checked before any work.
     """
     f = check_fraction(fraction)
     out_cols = list(output_columns or df.columns)
@@ -76,7 +79,7 @@ def stratified_sample(df: DataFrame, fraction: float = DEFAULT_FRACTION, seed: i
         return df.select(*out_cols)
     strata = list(strata)
     data_cols = df.columns
-    hashed = df.withColumn("_h", row_hash(df, seed, data_cols))
+    hashed = df.withColumn("_h", row_hash(df, seed, list(hash_columns or data_cols)))
 
     # 1. Stratum sizes, kept counts and bucket resolution.
     n = F.col("_n")

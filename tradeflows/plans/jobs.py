@@ -20,7 +20,7 @@ from tradeflows.plans.options import RunOptions
 from tradeflows.plans.options import validate_run_options as validate_options_table
 from tradeflows.plans.release import Release, read_tables
 from tradeflows.runtime import output_root, under
-from tradeflows.schema import DEFAULT_FRACTION, ENRICHED_COLUMNS, ENRICHED_SCHEMA, ROW_ID
+from tradeflows.schema import DEFAULT_FRACTION, ENRICHED_COLUMNS, ENRICHED_SCHEMA, ROW_ID, SAMPLE_HASH_COLUMNS
 from tradeflows.sinks import files as W
 from tradeflows.sources.lookups import read_table as read_table_file
 
@@ -232,7 +232,8 @@ def sample_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact stratified sample of the enriched flows at the default fraction."""
     enriched = _release(spark, data_dir).enriched(keep=ROW_ID)
-    return S.stratified_sample(enriched, DEFAULT_FRACTION, SAMPLE_SEED, output_columns=ENRICHED_COLUMNS)
+    return S.stratified_sample(enriched, DEFAULT_FRACTION, SAMPLE_SEED, output_columns=ENRICHED_COLUMNS,
+                               hash_columns=SAMPLE_HASH_COLUMNS)
 
 
 def approx_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,11 @@ RECORD_SCHEMA = T.StructType([
 # Stratum of the stratified sample: year, exporter, importer.
 STRATA = ("t", "i", "j")
 
+# What the sample's hash reads of an enriched flow: the flow's file and line
+# and the lookup rows it matched.  Long product descriptions are left out;
+# product codes are unique, so they tell no two copies of a flow apart.
+SAMPLE_HASH_COLUMNS = ROW_ID + tuple(c for c in ENRICHED_COLUMNS if c != "description")
+
 # Headers of the summary file, left to right; one header appears twice.
 SUMMARY_HEADER = (
     "Country", "Total Trade Value", "Product Code", "Product Description",
