@@ -189,7 +189,12 @@ class FlowIngest:
     def run_available(self) -> None:
         """Process every waiting notice, then return."""
         q = self.start(available_now=True)
-        q.awaitTermination()
+        try:
+            q.awaitTermination()
+        finally:
+            for lookup in (self.countries, self.products):
+                if lookup is not None:
+                    lookup.unpersist()
         if q.exception() is not None:
             raise q.exception()
 
