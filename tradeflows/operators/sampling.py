@@ -113,14 +113,15 @@ def stratified_sample(df: DataFrame, fraction: float = DEFAULT_FRACTION, seed: i
 
 
 def bernoulli_sample(df: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = 0,
-                     id_columns=None, output_columns=None) -> DataFrame:
+                     id_columns=None, output_columns=None, hash_columns=None) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
-    The draw is a seeded hash of the row (and of ``id_columns``, which tell
-    identical rows apart), so it is repeatable for the same input and seed
-    and needs no shuffle.
+    The draw is a seeded hash of the row (``hash_columns``, every column by
+    default, plus ``id_columns``, which tell identical rows apart), so it is
+    repeatable for the same input and seed and needs no shuffle.
     """
     f = check_fraction(fraction)
-    cols = list(df.columns) if id_columns is None else list(dict.fromkeys(list(df.columns) + list(id_columns)))
+    base = list(hash_columns or df.columns)
+    cols = base if id_columns is None else list(dict.fromkeys(base + list(id_columns)))
     out = df.where(row_hash(df, seed, cols).cast("double") < F.lit(f * _TWO63))
     return out.select(*(output_columns or df.columns))

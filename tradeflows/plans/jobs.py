@@ -239,7 +239,8 @@ def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A per-row Bernoulli sample of the enriched flows at the default fraction."""
     enriched = _release(spark, data_dir).enriched(keep=ROW_ID)
-    return S.bernoulli_sample(enriched, DEFAULT_FRACTION, SAMPLE_SEED, output_columns=ENRICHED_COLUMNS)
+    return S.bernoulli_sample(enriched, DEFAULT_FRACTION, SAMPLE_SEED, output_columns=ENRICHED_COLUMNS,
+                              hash_columns=SAMPLE_HASH_COLUMNS)
 
 
 def sampled_summary(spark: SparkSession, data_dir: str) -> DataFrame:
