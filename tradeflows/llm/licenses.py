@@ -82,6 +82,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_score: float = 0.5
     null where neither is found.  Rows without a path are left out; a null text
     has no notice.
     """
+    files = files.where("path is not null")
     best = F.max(F.struct("score", "license")).alias("best")
     own = notice_similarity(files, templates).where(F.col("score") >= min_score).groupBy("path").agg(best)
     own = stage_table(own.select("path", "best.*"), "own-licenses")
@@ -90,7 +91,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_score: float = 0.5
         own.where(F.col("path").rlike(_LICENCE_FILE)).select(folder.alias("folder"), "license", "score", "path")
         .groupBy("folder").agg(F.max(F.struct("score", "license", F.col("path").alias("found_in"))).alias("grant"))
     )
-    paths = files.select("path").where("path is not null").distinct()
+    paths = files.select("path").distinct()
     bare = paths.join(own, "path", "left_anti").select("path", folder.alias("folder"))
     # Every directory is looked up once, not once per file.
     steps = F.split("folder", "/")
