@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tradeflows.functions.text import (
     is_bad_number, is_missing_token, missing_to_null, pad_code, parse_integer, parse_number,
 )
-from tradeflows.schema import INTEGER_PATTERN, MISSING_TOKENS, NUMBER_PATTERN
+from tradeflows.schema import MISSING_TOKENS
 
 # Text fragments made up to look like dirty flow fields.
 PIECES = ["0", "7", "12", "010121", "-", "+", ".", "e", "E", "3", " ", "  ", "NA", "NaN", "nan", "null",
-          "#N/A", "1.#IND", ",", "a", "oops", "1e5", "2.5", "n/a", ""]
+          "#N/A", "1.#IND", ",", "a", "oops", "1e5", "2.5", "n/a", "", "\n", "\r"]
 texts = st.one_of(st.none(), st.lists(st.sampled_from(PIECES), max_size=4).map("".join))
 
 
@@ -22,8 +22,8 @@ def expected(text):
         return None, None, None, False, False
     t = text.strip(" ")
     missing = t in MISSING_TOKENS
-    as_int = int(t) if re.fullmatch(INTEGER_PATTERN, t) and -2**63 <= int(t) < 2**63 else None
-    as_num = float(t) if re.fullmatch(NUMBER_PATTERN, t) else None
+    as_int = int(t) if re.fullmatch("[+-]?[0-9]+", t) and -2**63 <= int(t) < 2**63 else None
+    as_num = float(t) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t) else None
     bad_num = not missing and as_num is None
     return (None if missing else t), as_int, as_num, bad_num, missing
 

@@ -23,8 +23,11 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflows.operators.enrich import country_role
 from tradeflows.runtime import materialize, small_side
-from tradeflows.schema import DEFAULT_FRACTION, STRATA
+from tradeflows.schema import (
+    COUNTRY_KEY, DEFAULT_FRACTION, ENRICHED_COLUMNS, FLOW_COLUMNS, PRODUCT_KEY, ROW_ID, STRATA,
+)
 
 _MASK63 = 0x7FFFFFFFFFFFFFFF
 _TWO63 = float(2 ** 63)
@@ -112,6 +115,47 @@ def stratified_sample(df: DataFrame, fraction: float = DEFAULT_FRACTION, seed: i
     return ranked.where(~on_edge | (F.col("_r") <= F.col("_need"))).select(*out_cols)
 
 
+def _numbered(lookup: DataFrame, key: str, position: str) -> DataFrame:
+    """``lookup`` with the position of each row among those of its key, from 0."""
+    return lookup.withColumn(position, F.row_number().over(Window.partitionBy(key).orderBy(*lookup.columns)) - 1)
+
+
+def sample_enriched(clean: DataFrame, countries: DataFrame, products: DataFrame,
+                    fraction: float = DEFAULT_FRACTION, seed: int = 0) -> DataFrame:
+    """The stratified sample of the enriched flows, labelling only the rows that are kept.
+
+    A code listed more than once in a lookup multiplies the flows it matches.
+    These copies count in their stratum, so they are made before the draw, from
+    the few repeated codes alone; each copy then takes its own lookup row.
+    """
+    sides = (("i", countries, COUNTRY_KEY), ("j", countries, COUNTRY_KEY), ("k", products, PRODUCT_KEY))
+    flows = clean.select(*ROW_ID, *FLOW_COLUMNS)
+    copies = F.lit(1).cast("long")
+    for column, lookup, key in sides:
+        repeated = lookup.groupBy(F.col(key).alias(f"_key_{column}")).agg(F.count(F.lit(1)).alias(f"_rows_{column}"))
+        repeated = repeated.where(F.col(f"_rows_{column}") > 1)
+        flows = flows.join(small_side(repeated), F.col(column) == F.col(f"_key_{column}"), "left")
+        copies = copies * F.coalesce(F.col(f"_rows_{column}"), F.lit(1))
+    flows = flows.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
+    rest = F.col("_copy")
+    positions = []
+    for column, _, _ in sides:
+        rows = F.coalesce(F.col(f"_rows_{column}"), F.lit(1))
+        positions.append((rest % rows).alias(f"_at_{column}"))
+        rest = F.floor(rest / rows)
+    kept = stratified_sample(flows.select(*ROW_ID, *FLOW_COLUMNS, "_copy", *positions), fraction, seed,
+                             hash_columns=(*ROW_ID, "_copy"))
+    lookups = (
+        (country_role(_numbered(countries, COUNTRY_KEY, "_nth_i"), "exporter"), "i", COUNTRY_KEY),
+        (country_role(_numbered(countries, COUNTRY_KEY, "_nth_j"), "importer"), "j", "country_code_importer"),
+        (_numbered(products, PRODUCT_KEY, "_nth_k"), "k", PRODUCT_KEY),
+    )
+    for lookup, column, key in lookups:
+        same = (F.col(column) == F.col(key)) & (F.col(f"_at_{column}") == F.col(f"_nth_{column}"))
+        kept = kept.join(small_side(lookup), same, "left")
+    return kept.select(*ENRICHED_COLUMNS)
+
+
 def bernoulli_sample(df: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = 0,
                      id_columns=None, output_columns=None, hash_columns=None) -> DataFrame:
     """Keep each row independently with probability ``fraction``.

@@ -231,9 +231,7 @@ def sample_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact stratified sample of the enriched flows at the default fraction."""
-    enriched = _release(spark, data_dir).enriched(keep=ROW_ID)
-    return S.stratified_sample(enriched, DEFAULT_FRACTION, SAMPLE_SEED, output_columns=ENRICHED_COLUMNS,
-                               hash_columns=SAMPLE_HASH_COLUMNS)
+    return _release(spark, data_dir).sample(DEFAULT_FRACTION, SAMPLE_SEED)
 
 
 def approx_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,25 +292,26 @@ def validate_run_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_options_table(requests)
 
 
-def _run(spark: SparkSession, data_dir: str, output_file: str, use_sample: bool):
+def _run(spark: SparkSession, data_dir: str, output_file: str, use_sample: bool, job: str):
+    # Each named job has its own output folder, so none replaces what another returned.
     r = _release(spark, data_dir)
     opts = RunOptions(r.input_dir, output_file, "parquet", use_sample, DEFAULT_FRACTION, SAMPLE_SEED)
-    return B.run_trade_job(r, opts, output_root(spark))
+    return B.run_trade_job(r, opts, under(output_root(spark), job))
 
 
 def run_trade_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch with sampling off; returns the data it wrote."""
-    return B.read_output(spark, _run(spark, data_dir, RUN_OUTPUT, False), "parquet")
+    return B.read_output(spark, _run(spark, data_dir, RUN_OUTPUT, False, "run_trade_job"), "parquet")
 
 
 def run_trade_job_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch with the default stratified sample; returns the data it wrote."""
-    return B.read_output(spark, _run(spark, data_dir, SAMPLED_RUN_OUTPUT, True), "parquet")
+    return B.read_output(spark, _run(spark, data_dir, SAMPLED_RUN_OUTPUT, True, "run_trade_job_sampled"), "parquet")
 
 
 def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of a batch run with sampling off, read back from its file."""
-    return B.read_manifest(spark, _run(spark, data_dir, RUN_OUTPUT, False).metadata_path)
+    return B.read_manifest(spark, _run(spark, data_dir, RUN_OUTPUT, False, "run_manifest").metadata_path)
 
 
 def _write(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:

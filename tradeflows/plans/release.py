@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tradeflows.operators import clean as C
 from tradeflows.operators.enrich import enrich_flows
+from tradeflows.operators.sampling import sample_enriched
 from tradeflows.runtime import materialize, stage_table
 from tradeflows.sources.catalog import file_listing, input_folder, require_lookups
 from tradeflows.sources.lookups import load_countries, load_products
@@ -136,3 +137,7 @@ class Release:
     def enriched(self, keep: tuple = ()) -> DataFrame:
         """Enriched flows (16 columns), with ``keep`` columns of the clean flows appended."""
         return enrich_flows(self.clean(), self.countries(), self.products(), keep)
+
+    def sample(self, fraction: float, seed: int) -> DataFrame:
+        """The stratified sample of the enriched flows."""
+        return sample_enriched(self.clean(), self.countries(), self.products(), fraction, seed)

@@ -6,11 +6,13 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest lookup, in rows, that is copied to every executor.  Country and
+# Largest lookup, in rows and in bytes, that is copied to every executor.  Country and
 # product lookups hold a few thousand rows; anything beyond this bound is
 # joined by a shuffle instead.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 OUTPUT_ROOT_CONF = "spark.tradeflows.outputRoot"
 
@@ -50,22 +52,22 @@ def under(root: str, path: str) -> str:
     return root.rstrip("/") + "/" + path.lstrip("/")
 
 
-# Row counts of plans already checked in this process, by application and plan.
-_COUNTED: dict = {}
+def _stored_bytes(field: T.StructField):
+    """Bytes of a column's value in a row, as far as they vary with the data."""
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
+    return F.lit(8)
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is within ``limit``.
+    """Mark ``df`` for broadcast when its rows and bytes are within bounds.
 
-    The count is taken first, so a lookup that grows past the bound falls back
-    to a shuffle join chosen by the planner (and split by AQE when skewed).
-    A plan counted before in the session is not counted again.
+    Both are counted first, each time, so a lookup that grows past a bound falls
+    back to a shuffle join chosen by the planner (and split by AQE when skewed).
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-    seen = _COUNTED.get(key)
-    if seen is None or not seen[0].sameSemantics(df):
-        seen = _COUNTED[key] = (df, df.count())
-    return F.broadcast(df) if seen[1] <= limit else df
+    size = sum((_stored_bytes(field) for field in df.schema.fields), F.lit(0))
+    rows, stored = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(df) if rows <= limit and stored <= BROADCAST_BYTE_LIMIT else df
 
 
 def stage_table(df: DataFrame, name: str) -> DataFrame:

@@ -18,10 +18,11 @@ MISSING_TOKENS = (
     "None", "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# An integer is an optional sign and decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An integer is an optional sign and decimal digits.  Unlike '$', '\z' does not
+# match before a line break at the end.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A number adds an optional point, fraction and exponent: 12, 12.5, .5, 1.2346e+03.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # File roles, recognised by a fragment of the file name.
 ROLE_FLOWS, ROLE_COUNTRIES, ROLE_PRODUCTS, ROLE_OTHER = "flows", "countries", "products", "other"

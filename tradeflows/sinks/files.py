@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tradeflows.paths import qualified
 from tradeflows.schema import SUMMARY_HEADER
 
 # CSV options that keep text exactly: doubled quotes, no trimming.
@@ -27,16 +29,33 @@ CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine":
 _EMPTY_MARK = "\u0000"
 
 
+def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new hidden folder beside ``path``, then rename it to ``path``.
+
+    Readers see the earlier output, for a moment none, or the whole new one,
+    never a part of either.  Earlier output is not deleted: it moves to a hidden
+    folder ``.<name>.<id>.replaced`` beside it, for the folder's owner to remove.
+    """
+    jvm, target, fs = _hadoop_path(spark, path)
+    parent, name = target.getParent(), f".{target.getName()}.{uuid.uuid4().hex[:12]}"
+    fresh, replaced = (jvm.org.apache.hadoop.fs.Path(parent, f"{name}.{end}") for end in ("new", "replaced"))
+    fs.mkdirs(parent)
+    write(fresh.toString())
+    if fs.exists(target) and not fs.rename(target, replaced):
+        raise OSError(f"cannot move earlier output aside: {path}")
+    if not fs.rename(fresh, target):
+        raise OSError(f"cannot publish {path}")
+    return path
+
+
 def write_parquet(df: DataFrame, path: str) -> str:
     """Write ``df`` as Parquet at ``path``, replacing earlier output."""
-    df.write.mode("overwrite").parquet(path)
-    return path
+    return publish_folder(df.sparkSession, path, lambda fresh: df.write.parquet(fresh))
 
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV part files with a header line, values untrimmed."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-    return path
+    return publish_folder(df.sparkSession, path, lambda fresh: df.write.options(**CSV_WRITE_OPTIONS).csv(fresh))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -56,16 +75,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def write_feather(df: DataFrame, path: str) -> str:
     """Write ``df`` as Arrow IPC files under ``path``, replacing earlier output."""
     from tradeflows.sinks.arrow_ipc import register
-    register(df.sparkSession)
-    df.write.format("arrow_ipc").mode("overwrite").save(path)
-    return path
+    spark = df.sparkSession
+    register(spark)
+    return publish_folder(
+        spark, path, lambda fresh: df.write.format("arrow_ipc").mode("overwrite").save(qualified(spark, fresh)))
 
 
 def read_feather(spark: SparkSession, path: str) -> DataFrame:
     """Read Arrow IPC output written by ``write_feather``."""
     from tradeflows.sinks.arrow_ipc import register
     register(spark)
-    return spark.read.format("arrow_ipc").load(path)
+    return spark.read.format("arrow_ipc").load(qualified(spark, path))
 
 
 def write_data(df: DataFrame, path: str, file_format: str) -> str:

@@ -21,16 +21,14 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflows import paths
 from tradeflows.schema import FLOW_COLUMNS, RECORD_SCHEMA
 
 _HEADER_SCHEMA = "path string, header string"
 
 
 def _fs_and_path(path: str):
-    import pyarrow.fs as pafs
-    if "://" not in path:
-        path = "file://" + (path[len("file:"):] if path.startswith("file:") else path)
-    return pafs.FileSystem.from_uri(path)
+    return paths.open_file_system(path)
 
 
 def _first_lines(batches):
@@ -41,9 +39,12 @@ def _first_lines(batches):
             header = None
             if p.lower().endswith((".csv", ".csv.bak")):
                 fs, local = _fs_and_path(p)
+                head = b""
                 with fs.open_input_stream(local) as f:
-                    head = f.read(1 << 16).decode("utf-8", errors="replace")
-                header = head.splitlines()[0].lstrip("﻿") if head else None
+                    while b"\n" not in head and (piece := f.read(1 << 16)):
+                        head += piece
+                lines = head.decode("utf-8", errors="replace").splitlines()
+                header = lines[0].lstrip("﻿") if lines else None
             headers.append(header)
         yield pd.DataFrame({"path": pdf["path"], "header": headers})
 
@@ -55,13 +56,6 @@ def with_headers(files: DataFrame) -> DataFrame:
     return files.drop("header").join(headers, "path", "left")
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as the file system names it (with its scheme), as listings report paths."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
-
-
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Recursive listing of ``folder``: path, size_bytes, modified_at, header."""
     files = (
@@ -113,7 +107,7 @@ def _parse_chunks(batches):
         for path, start, end, header, first_line in zip(
                 pdf["path"], pdf["start"], pdf["end"], pdf["header"], pdf["first_line"]):
             start, end, first_line = int(start), int(end), int(first_line)
-            names = header.lstrip("\ufeff").split(",") if header else []
+            names = [name.strip() for name in header.lstrip("\ufeff").split(",")] if header else []
             if not names:
                 continue
             fs, local = _fs_and_path(path)
@@ -226,3 +220,4 @@ def register_for_workers() -> None:
     """Ship this module's task functions by value, so workers need no install."""
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(paths)

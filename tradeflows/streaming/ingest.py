@@ -36,6 +36,11 @@ from tradeflows.operators.enrich import enrich_flows
 from tradeflows.schema import ENRICHED_SCHEMA, ROLE_FLOWS
 from tradeflows.sources.catalog import file_listing
 
+# Spark's file source passes over files older than this, counted back from the
+# newest one seen.  Files keep their dates when they are copied, so a late file may
+# be of any age; a century takes them all.
+MAX_FILE_AGE = "36500d"
+
 # One file-arrival notice: the listing entry of a landed file.
 LISTING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -99,7 +104,7 @@ class FlowIngest:
         each micro-batch reads its flow files' header lines and rows straight
         from the files, cut into byte ranges as the batch reader does.
         """
-        from tradeflows.sources.folder import qualified
+        from tradeflows.paths import qualified
         folder = qualified(spark, landing_dir)
         return cls(spark, folder, folder, output_dir, checkpoint_dir, None, countries, products,
                    max_files_per_trigger, watch_csv_files=True)
@@ -129,6 +134,7 @@ class FlowIngest:
                 .schema("path string, modificationTime timestamp, length long, content binary")
                 .option("maxFilesPerTrigger", self.max_files_per_trigger)
                 .option("latestFirst", "false")
+                .option("maxFileAge", MAX_FILE_AGE)
                 .load(self.notices_dir)
             )
             return files.select(
@@ -139,6 +145,7 @@ class FlowIngest:
             self.spark.readStream.schema(LISTING_SCHEMA)
             .option("maxFilesPerTrigger", self.max_files_per_trigger)
             .option("latestFirst", "false")
+            .option("maxFileAge", MAX_FILE_AGE)
             .parquet(self.notices_dir)
         )
 
