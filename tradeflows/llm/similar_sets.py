@@ -36,7 +36,7 @@ TABLE = byte_table(WHITE_SPACE)
 # Assumptions of the cost estimate: each document meets this many others that
 # share this part of its shingles without being similar, and comparing two
 # documents costs as much as shuffling this many index rows.
-NEIGHBOURS, SHARED, COMPARISON_ROWS = 20, 0.3, 100
+NEIGHBOURS, SHARED, COMPARISON_ROWS = 2, 0.3, 100
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -93,7 +93,9 @@ def allocate(size: int, differences: int) -> Segments:
                 missed = exact * _poisson(mean, tiny) + 2 * loose * _poisson(mean, tiny + 1)
                 apart = exp(-2 * mean * (1 - SHARED))
                 chance = (exact + loose * (1 + 2 * mean * (1 - SHARED))) * apart * (1 - _poisson(mean * SHARED, tiny))
-                cost = exact + loose * (1 + mean) + meeting * (chance + 1 - _poisson(missed, spare))
+                # Sets that lack indexed subsets fall back on tiny ones, which many others have.
+                fallback = COMPARISON_ROWS * (exact + loose) * (1 - _poisson(missed, spare))
+                cost = exact + loose * (1 + mean) + meeting * chance + fallback
                 options.append((cost, exact, loose, tiny, spare))
     return Segments(*min(options)[1:])
 
