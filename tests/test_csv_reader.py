@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradeflows.plans.release import Release
-from tradeflows.sources.folder import list_folder, read_flow_records
+from tradeflows.sources.folder import list_folder, read_flow_records, read_release_folder
 from fixtures import EDGE_FILES, write_release
 
 # Made-up flow files with awkward layout: Windows line ends, no final line
@@ -24,17 +24,23 @@ def folder():
     return write_release(AWKWARD)
 
 
-def _rows(spark, folder, chunk):
+@pytest.fixture(params=[1 << 27, 3000])
+def cut(spark, request):
+    """Bytes of a file that one task reads."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    yield request.param
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def _rows(spark, folder):
     listing = list_folder(spark, folder)
     flows = listing.where(F.col("path").contains("/BACI_HS02_Y") & F.col("path").endswith(".csv")
                           & ~F.col("path").contains("/old/"))
-    return sorted(tuple(r) for r in read_flow_records(flows, chunk).collect())
+    return sorted(tuple(r) for r in read_flow_records(flows).collect())
 
 
-def test_same_rows_for_any_cut(spark, folder):
-    whole = _rows(spark, folder, 1 << 30)
-    assert _rows(spark, folder, 7) == whole
-    assert _rows(spark, folder, 100) == whole
+def test_line_numbers_for_any_cut(spark, folder, cut):
+    whole = _rows(spark, folder)
     by_file = {}
     for r in whole:
         by_file.setdefault(r[0], []).append(r[1])
@@ -46,17 +52,32 @@ def test_same_rows_for_any_cut(spark, folder):
 
 
 def test_values_are_raw_text(spark, folder):
-    rows = {(r[0], r[1]): r[2:] for r in _rows(spark, folder, 64)}
+    rows = {(r[0], r[1]): r[2:] for r in _rows(spark, folder)}
     assert rows[("BACI_HS02_Y2020_V1.csv", 3)] == ("2020", "4", "8", "270900", "20.0", "           NA")
     assert rows[("BACI_HS02_Y2021_V1.csv", 2)] == ("2021", "410", "4", "851712", "40.0", "4.0")
     assert rows[("BACI_HS02_Y2019_V1.csv", 2)][-1] is None
 
 
 def test_verdicts_from_a_cut_folder(spark, folder):
-    release = Release.from_folder(spark, folder, chunk_bytes=50)
+    release = Release.from_folder(spark, folder)
     verdicts = {r["file_name"]: r["reason"] for r in release.status().collect()}
     assert verdicts == {
         "BACI_HS02_Y2019_V1.csv": None, "BACI_HS02_Y2020_V1.csv": None, "BACI_HS02_Y2021_V1.csv": None,
         "BACI_HS02_Y2022_V1.csv": "bad_value", "BACI_HS02_Y2023_V1.csv": "bad_value",
     }
     assert release.clean().where(F.col("file_name") == "BACI_HS02_Y2019_V1.csv").where(F.col("q").isNotNull()).count() == 0
+
+
+def test_quoted_fields_and_unreadable_files(spark):
+    # Made-up files: quoted line breaks and commas, a short record, a long one and an open quote.
+    folder = write_release({
+        "BACI_HS1 [a]_Y2020.csv": '\ufeff t ,"i",j,k,v,q\r\n2020,4,8,"01,\r\n\r\n21 ""x""",1.5,""\r\n\r\n2020,5,,NA,2\r\n',
+        "BACI_HS1_Y2021.csv": "t,i,j,k\n2021,4,8,1\n2021,4,8,1,9\n",
+        "BACI_HS1_Y2022.csv": 't,i,j,k\n2022,4,8,1\n2022,4,8,"1\n2022,4,8,1\n',
+        "BACI_HS1_Y2023.csv": "",
+    }, "next release")
+    rows, unreadable = read_release_folder(spark, folder)
+    name = "BACI_HS1 [a]_Y2020.csv"
+    assert sorted(map(tuple, rows.collect())) == [
+        (name, 2, "2020", "4", "8", '01,\r\n\r\n21 "x"', "1.5", ""), (name, 6, "2020", "5", "", "NA", "2", None)]
+    assert sorted(map(tuple, unreadable.collect())) == [("BACI_HS1_Y2021.csv", 3), ("BACI_HS1_Y2022.csv", 3)]

@@ -64,9 +64,19 @@ def pad_code(c, width: int = PRODUCT_CODE_WIDTH) -> Column:
     return F.when(col.rlike(r"^[0-9]+$") & (F.length(col) < width), F.lpad(col, width, "0")).otherwise(col)
 
 
+def csv_fields(record) -> Column:
+    """The fields of a CSV record as an array of text, enclosing quotes removed and doubled ones halved."""
+    c = _col(record)
+    # The comma put before the record makes every field begin with one.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'), F.lit(1))
+    plain = F.transform(raw, lambda x: F.when(
+        x.startswith('"'), F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
+    return F.when(c.contains('"'), plain).otherwise(F.split(c, ","))
+
+
 def header_columns(header) -> Column:
     """The column names of a CSV header line, as an array of trimmed names."""
-    return F.transform(F.split(_col(header), ","), lambda x: F.trim(x))
+    return F.transform(csv_fields(header), lambda x: F.trim(x))
 
 
 def year_in_file_name(file_name) -> Column:

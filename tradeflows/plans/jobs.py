@@ -14,6 +14,7 @@ from tradeflows.operators import clean as C
 from tradeflows.operators import enrich as E
 from tradeflows.operators import profile as P
 from tradeflows.operators import sampling as S
+from tradeflows.operators import specialisation as X
 from tradeflows.operators import summary as M
 from tradeflows.plans import batch as B
 from tradeflows.plans.options import RunOptions
@@ -222,6 +223,16 @@ def approx_top_exporters(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.approx_top_exporters(r.clean(), r.countries())
 
 
+def comparative_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each exporter specialises in each product, per year."""
+    return X.comparative_advantage(_release(spark, data_dir).clean())
+
+
+def country_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitness of each exporter per year, by how many and how demanding products it exports competitively."""
+    return X.country_fitness(X.comparative_advantage(_release(spark, data_dir).clean()))
+
+
 # --- sampling -------------------------------------------------------------------
 
 def sample_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradeflows.operators import clean as C
 from tradeflows.operators.enrich import enrich_flows
 from tradeflows.operators.sampling import sample_enriched
-from tradeflows.runtime import materialize, stage_table
+from tradeflows.runtime import materialize
 from tradeflows.sources.catalog import file_listing, input_folder, require_lookups
 from tradeflows.sources.lookups import load_countries, load_products
 
@@ -72,11 +72,8 @@ class Release:
         return _OPENED[key]
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, chunk_bytes: int | None = None) -> "Release":
-        """A release read straight from a folder of CSV files.
-
-        Flow files are read in byte ranges of ``chunk_bytes`` (64 MiB unless given).
-        """
+    def from_folder(cls, spark: SparkSession, folder: str) -> "Release":
+        """A release read straight from a folder of CSV files."""
         from tradeflows.sources import folder as D
         from tradeflows.sources.lookups import read_lookup_csv
         from tradeflows.schema import ROLE_FLOWS
@@ -85,8 +82,8 @@ class Release:
         root = input_folder(listing)
         files = file_listing(listing, root)
         lookups = require_lookups(files.select("path", "file_name", "role", "selected"))
-        flow_paths = files.where((F.col("role") == ROLE_FLOWS) & F.col("selected")).select("path", "size_bytes", "header")
-        records = stage_table(D.read_flow_records(flow_paths, chunk_bytes or D.CHUNK_BYTES), "flow_records")
+        flow_paths = files.where((F.col("role") == ROLE_FLOWS) & F.col("selected")).select("path", "header")
+        records = D.read_flow_records(flow_paths)
         return cls(listing, records, read_lookup_csv(spark, lookups["countries"]),
                    read_lookup_csv(spark, lookups["products"]), root)
 

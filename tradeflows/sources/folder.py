@@ -7,30 +7,29 @@ flow CSV files into raw flow rows: every field as text exactly as written,
 bound to its column by the header's names (files may order their columns
 differently or lack one), with the file name and line number of each row.
 
-Spark's CSV reader binds columns by position and does not report line
-numbers, so flow files are read by a small Arrow CSV reader inside the tasks:
-each file is cut into byte ranges, the lines starting in each range are
-counted in parallel, and every range is then parsed in its own task with its
-first line number known -- so a very large file is spread over many tasks.
+Spark's CSV reader binds columns by position and does not report line numbers,
+so files are read as lines, large ones in many tasks.  A small table of line counts
+per block of a file gives each line its number.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tradeflows import paths
-from tradeflows.schema import FLOW_COLUMNS, RECORD_SCHEMA
+from tradeflows.functions.text import csv_fields, header_columns
+from tradeflows.runtime import small_side, stage_table
+from tradeflows.schema import FLOW_COLUMNS, RECORD_SCHEMA, ROLE_FLOWS
+from tradeflows.sources.catalog import file_listing, input_folder
 
 _HEADER_SCHEMA = "path string, header string"
 
 
-def _fs_and_path(path: str):
-    return paths.open_file_system(path)
-
-
 def _first_lines(batches):
     import pandas as pd
     for pdf in batches:
@@ -38,13 +37,12 @@ def _first_lines(batches):
         for p in pdf["path"]:
             header = None
             if p.lower().endswith((".csv", ".csv.bak")):
-                fs, local = _fs_and_path(p)
+                fs, local = paths.open_file_system(p)
                 head = b""
                 with fs.open_input_stream(local) as f:
                     while b"\n" not in head and (piece := f.read(1 << 16)):
                         head += piece
-                lines = head.decode("utf-8", errors="replace").splitlines()
-                header = lines[0].lstrip("﻿") if lines else None
+                header = head.split(b"\n")[0].decode("utf-8", errors="replace").removesuffix("\r").lstrip("\ufeff") if head else None
             headers.append(header)
         yield pd.DataFrame({"path": pdf["path"], "header": headers})
 
@@ -62,158 +60,91 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
         .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
     )
-    n = max(1, files.count())
-    headers = files.select("path").repartition(min(n, 1024)).mapInPandas(_first_lines, _HEADER_SCHEMA)
-    return files.join(headers, "path", "left")
-
+    return with_headers(files)
+
+
+def _numbered_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    """``path, line_no, value`` of every line of ``files``."""
+    # Names are taken as they are, not as patterns.
+    names = [re.sub(r"([\\\[\]{}*?])", r"\\\1", name) for name in files]
+    # The metadata column writes paths with percent escapes, the listing as they are.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("lineSep", "\n").text(names).select(
+        path.alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), "value")
+    # Stored once, so that blocks and places stay the same in every later pass.
+    lines = stage_table(lines, "csv-lines")
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("path", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines")).select(
+        "path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(small_side(blocks), ["path", "block"]).select("path", (F.col("place") + F.col("shift")).alias("line_no"), "value")
+
+
+def _odd_quotes(text: str):
+    return F.length(F.regexp_replace(text, '[^"]+', "")) % 2 == 1
+
+
+def _csv_records(lines: DataFrame) -> DataFrame:
+    """Lines joined into records: a line break inside a quoted field does not end its record."""
+    odd = stage_table(lines.where(_odd_quotes("value")).select("path", "line_no"), "odd-quotes")
+    if odd.isEmpty():
+        return lines
+    # Such lines take turns in opening and closing a field with line breaks.
+    order = Window.partitionBy("path").orderBy("line_no")
+    pairs = odd.select("path", F.col("line_no").alias("first"), F.lead("line_no").over(order).alias("last"),
+                       (F.row_number().over(order) % 2 == 1).alias("opens"))
+    inside = pairs.where("opens and last is not null").select("path", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    placed = lines.join(small_side(inside), ["path", "line_no"], "left")
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "value"))), lambda line: line["value"]), "\n")
+    joined = placed.where("first is not null").groupBy("path", "first").agg(text.alias("value"))
+    return placed.where("first is null").select("path", "line_no", "value").unionAll(joined)
+
+
+def parse_flow_files(listing: DataFrame) -> DataFrame:
+    """Raw flow rows of the listed files, and ``readable``: whether the record fits its header.
+
+    ``listing`` needs ``path`` and ``header``.  A field that its record or the
+    header lacks is null.  A record with more fields than the header, or with a quote
+    that is never closed, is not readable.  Empty lines give no row but count as lines.
+    """
+    spark = listing.sparkSession
+    files = [row["path"] for row in listing.select("path").distinct().collect()]
+    if not files:
+        return spark.createDataFrame([], RECORD_SCHEMA).withColumn("readable", F.lit(True))
+    headers = listing.select("path", header_columns("header").alias("names"))
+    records = _csv_records(_numbered_lines(spark, files)).where("line_no > 1").withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+    rows = records.where("value != ''").join(small_side(headers), "path").select(
+        F.element_at(F.split("path", "/"), -1).alias("file_name"), "line_no", "names",
+        csv_fields("value").alias("fields"), _odd_quotes("value").alias("open"))
 
-# Flow files are read in pieces of this many bytes, so one large file is
-# spread over many tasks.
-CHUNK_BYTES = 64 << 20
+    def field(name: str):
+        at = F.array_position("names", F.lit(name)).cast("int")
+        return F.when(at > 0, F.get("fields", at - 1)).alias(name)
 
-_CHUNK_SCHEMA = "path string, chunk long, start long, end long, header string, line_starts long"
+    return rows.select("file_name", "line_no", *map(field, FLOW_COLUMNS),
+                       (~F.col("open") & (F.size("fields") <= F.size("names"))).alias("readable"))
 
 
-def _line_starts(batches):
-    """Count the lines that start inside each byte range of a file.
+def read_flow_records(listing: DataFrame) -> DataFrame:
+    """Raw flow rows of the listed files (see ``parse_flow_files``).
 
-    A line starts at offset 0 or right after a newline; each line belongs to
-    the range holding its first byte.
+    A record that is not readable stays as a row without values, which no flow
+    schema can hold, so that its file is rejected.
     """
-    for pdf in batches:
-        counts = []
-        for path, start, end in zip(pdf["path"], pdf["start"], pdf["end"]):
-            fs, local = _fs_and_path(path)
-            first = max(int(start), 1) - 1
-            with fs.open_input_file(local) as f:
-                f.seek(first)
-                data = f.read(max(int(end) - 1 - first, 0))
-            counts.append(data.count(b"\n") + (1 if int(start) == 0 else 0))
-        out = pdf.copy()
-        out["line_starts"] = counts
-        yield out
-
-
-def _parse_chunks(batches):
-    """Parse the lines starting in each byte range into raw flow rows."""
-    import io
-
-    import numpy as np
-    import pandas as pd
-    import pyarrow as pa
-    import pyarrow.csv as pcsv
-    cols = list(FLOW_COLUMNS)
-    for pdf in batches:
-        for path, start, end, header, first_line in zip(
-                pdf["path"], pdf["start"], pdf["end"], pdf["header"], pdf["first_line"]):
-            start, end, first_line = int(start), int(end), int(first_line)
-            names = [name.strip() for name in header.lstrip("\ufeff").split(",")] if header else []
-            if not names:
-                continue
-            fs, local = _fs_and_path(path)
-            with fs.open_input_file(local) as f:
-                size = f.size()
-                lo = max(start, 1) - 1
-                f.seek(lo)
-                head = f.read(min(end, size) - lo)
-                # The last line starting in the range may run past its end.
-                tail = b""
-                if not head.endswith(b"\n") and end < size:
-                    while True:
-                        piece = f.read(1 << 16)
-                        if not piece:
-                            break
-                        cut = piece.find(b"\n")
-                        if cut >= 0:
-                            tail += piece[:cut + 1]
-                            break
-                        tail += piece
-            buf = head + tail
-            if start == 0:
-                # Skip the header line.
-                cut = buf.find(b"\n")
-                buf = b"" if cut < 0 else buf[cut + 1:]
-                line = 2
-            else:
-                # Skip the end of the line that started in the previous range.
-                cut = buf.find(b"\n")
-                buf = b"" if cut < 0 else buf[cut + 1:]
-                line = first_line
-            if not buf:
-                continue
-            # Blank lines are skipped but still counted.
-            raw = np.frombuffer(buf, dtype=np.uint8)
-            breaks = np.flatnonzero(raw == 10)
-            starts = np.concatenate(([0], breaks + 1))
-            ends = np.concatenate((breaks, [len(buf)]))
-            if starts[-1] == len(buf):
-                starts, ends = starts[:-1], ends[:-1]
-            lengths = ends - starts
-            blank = (lengths == 0) | ((lengths == 1) & (raw[np.minimum(starts, len(buf) - 1)] == 13))
-            offsets = np.arange(len(starts))
-            if blank.any():
-                buf = b"\n".join(buf[a:b] for a, b in zip(starts[~blank], ends[~blank])) + b"\n"
-                offsets = offsets[~blank]
-            if not len(offsets):
-                continue
-            invalid = []
-
-            def on_invalid(row, invalid=invalid):
-                invalid.append((row.number, row.text))
-                return "skip"
-
-            table = pcsv.read_csv(
-                io.BytesIO(buf),
-                read_options=pcsv.ReadOptions(column_names=names, use_threads=False),
-                parse_options=pcsv.ParseOptions(invalid_row_handler=on_invalid, ignore_empty_lines=False),
-                convert_options=pcsv.ConvertOptions(
-                    column_types={c: pa.string() for c in names},
-                    strings_can_be_null=False, quoted_strings_can_be_null=False, null_values=[],
-                ),
-            )
-            skipped = sorted(n for n, _ in invalid if n is not None)
-            positions = np.arange(1, table.num_rows + len(skipped) + 1)
-            kept = positions[~np.isin(positions, skipped)] if skipped else positions
-            out = {"file_name": [path.rsplit("/", 1)[-1]] * table.num_rows,
-                   "line_no": offsets[kept - 1] + line}
-            for c in cols:
-                out[c] = table.column(names.index(c)).to_pandas() if c in names else [None] * table.num_rows
-            if table.num_rows:
-                yield pd.DataFrame(out)
-            # A line with the wrong number of fields is kept as a row no column
-            # can hold, so its file is rejected; blank lines are skipped.
-            bad = [n for n, _ in invalid if n is not None]
-            if bad:
-                yield pd.DataFrame({"file_name": [path.rsplit("/", 1)[-1]] * len(bad),
-                                    "line_no": [int(offsets[n - 1]) + line for n in bad],
-                                    **{c: [None] * len(bad) for c in cols}})
-
-
-def read_flow_records(listing: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Raw flow rows of the listed files (text bound by header name).
-
-    ``listing`` needs ``path``, ``size_bytes`` and ``header`` columns; pass the
-    flow files of a catalog.  Each file is cut into byte ranges of
-    ``chunk_bytes``: one pass counts the lines starting in each range, a
-    running sum over the ranges of a file gives each range's first line
-    number, and a second pass parses every range in its own task.  Flow files
-    hold numbers and codes, with no line breaks inside quoted fields.
+    rows = parse_flow_files(listing)
+    return rows.select("file_name", "line_no", *[F.when(F.col("readable"), F.col(c)).alias(c) for c in FLOW_COLUMNS])
+
+
+def read_release_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Raw rows of the flow files in ``folder`` that can be read whole, and the others' names.
+
+    The second table has ``file_name`` and ``line_no``, the first line that is not readable.
     """
-    from pyspark.sql import Window
-    n_chunks = F.greatest(F.ceil(F.col("size_bytes") / F.lit(chunk_bytes)), F.lit(1)).cast("long")
-    chunks = listing.select(
-        "path", "header", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)).alias("chunk"),
-        "size_bytes",
-    ).select(
-        "path", "chunk", (F.col("chunk") * chunk_bytes).alias("start"),
-        F.least((F.col("chunk") + 1) * chunk_bytes, F.col("size_bytes")).alias("end"), "header",
-    )
-    spread = max(1, chunks.count())
-    counted = chunks.repartition(min(spread, 100_000)).mapInPandas(_line_starts, _CHUNK_SCHEMA)
-    w = Window.partitionBy("path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = counted.withColumn("first_line", F.coalesce(F.sum("line_starts").over(w), F.lit(0)) + 1)
-    numbered = numbered.repartition(min(spread, 100_000))
-    return numbered.mapInPandas(_parse_chunks, RECORD_SCHEMA)
+    listing = list_folder(spark, folder)
+    files = file_listing(listing, input_folder(listing)).where((F.col("role") == ROLE_FLOWS) & F.col("selected"))
+    rows = stage_table(parse_flow_files(files), "flow-records")
+    unreadable = rows.where("not readable").groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    return rows.join(small_side(unreadable.select("file_name")), "file_name", "left_anti").drop("readable"), unreadable
 
 
 def register_for_workers() -> None:

@@ -102,7 +102,7 @@ class FlowIngest:
 
         New files in ``landing_dir`` (not its sub-folders) are the notices;
         each micro-batch reads its flow files' header lines and rows straight
-        from the files, cut into byte ranges as the batch reader does.
+        from the files, as the batch reader does.
         """
         from tradeflows.paths import qualified
         folder = qualified(spark, landing_dir)
