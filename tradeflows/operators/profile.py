@@ -33,17 +33,15 @@ def _field(name: str):
     return lambda r: r[name]
 
 
-def profile_table(df: DataFrame, order_by=None, examples: int = EXAMPLES) -> DataFrame:
-    """One row per column: column_name, position, data_type, examples.
+def column_types(df: DataFrame) -> DataFrame:
+    """One row per column: column_name, position, data_type.
 
     A text column is 'bigint' when every present value (trimmed, not a
     missing token) is an integer, else 'double' when every such value is a
     number, else 'string'; a column with no such value is 'string'.  Typed
-    columns keep their type.  ``examples`` are the column's values as text
-    from the first rows by ``order_by`` (all columns when not given).
+    columns keep their type.
     """
     cols = df.columns
-    order = list(order_by or cols)
     stats = []
     for idx, c in enumerate(cols):
         declared = _declared_type(df.schema[c].dataType)
@@ -57,10 +55,20 @@ def profile_table(df: DataFrame, order_by=None, examples: int = EXAMPLES) -> Dat
             .when(F.count_if(present.isNotNull() & ~present.rlike(NUMBER_PATTERN)) == 0, "double")
             .otherwise("string").alias(f"_t{idx}")
         )
-    types = df.agg(*stats).select(F.inline(F.array(*[
+    return df.agg(*stats).select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(idx + 1).alias("position"), F.col(f"_t{idx}").alias("data_type"))
         for idx, c in enumerate(cols)
     ])))
+
+
+def profile_table(df: DataFrame, order_by=None, examples: int = EXAMPLES) -> DataFrame:
+    """One row per column: column_name, position, data_type (see ``column_types``), examples.
+
+    ``examples`` are the column's values as text from the first rows by
+    ``order_by`` (all columns when not given).
+    """
+    cols = df.columns
+    order = list(order_by or cols)
     first = df.orderBy(*order).limit(examples).select(
         F.struct(*[F.col(o).alias(f"_o{n}") for n, o in enumerate(order)],
                  *[F.col(c).cast("string").alias(f"_c{idx}") for idx, c in enumerate(cols)]).alias("_row"))
@@ -68,7 +76,7 @@ def profile_table(df: DataFrame, order_by=None, examples: int = EXAMPLES) -> Dat
         F.struct(F.lit(c).alias("column_name"), F.transform("_rows", _field(f"_c{idx}")).alias("examples"))
         for idx, c in enumerate(cols)
     ])))
-    return types.join(listed, "column_name", "left").select(
+    return column_types(df).join(listed, "column_name", "left").select(
         "column_name", F.col("position").cast("int"), "data_type",
         F.coalesce(F.col("examples"), F.array().cast("array<string>")).alias("examples"),
     )
@@ -196,7 +204,7 @@ def profile_families(df: DataFrame) -> dict[str, str | None]:
     Text columns stay text (codes such as '010121' must keep their zeros);
     typed columns take the family of their profiled type.
     """
-    found = {r["column_name"]: r["data_type"] for r in profile_table(df).select("column_name", "data_type").collect()}
+    found = {r["column_name"]: r["data_type"] for r in column_types(df).collect()}
     fams = {}
     for c in df.columns:
         if isinstance(df.schema[c].dataType, T.StringType):
