@@ -208,3 +208,29 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
         "LICENSE": ("MIT", "LICENSE"), "main.py": ("MIT", "LICENSE"), "lib/a.c": ("MIT", "LICENSE"),
         "lib/deep/COPYING": ("GPL-3.0", "lib/deep/COPYING"), "lib/deep/er/b.c": ("GPL-3.0", "lib/deep/COPYING"),
         "lib/deep/c.c": ("Apache-2.0", "lib/deep/c.c"), "library/d.c": ("MIT", "LICENSE")}
+
+
+def test_licenses_of_whole_texts_headers_and_identifiers(spark):
+    texts = {row.license: row.text for row in template_table(spark).collect() if len(row.text) > 500}
+    header = """#!/bin/sh
+# frob - turns widgets
+# Copyright (C) 2020 Jo Doe
+#
+# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY.
+run"""
+    files = {f"{name}/LICENSE": (text, name) for name, text in texts.items()} | {
+        "a/frob": (header, "GPL-2.0"), "b/frob": (header.replace("version 2", "version 3"), "GPL-3.0"),
+        "c/x.c": (f"/*\n{texts['BSD-2-Clause']}\n*/\nint license;", "BSD-2-Clause"),
+        "d/x.c": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        "e/x.c": ("/* SPDX-License-Identifier: GPL-2.0-only OR MIT */", "GPL-2.0-only OR MIT"),
+        "f/x.c": ("int license = 1;", None), "g/x.c": ("// Licensed under the Apache License, Version 1.1", None),
+        "h/x.c": ("// GNU Lesser General Public License", None), "i/x.c": ("// Licensed under the LGPL v2.1", "LGPL-2.1")}
+    rows = [(path, text) for path, (text, _) in files.items()]
+    found = scan_licenses(spark.createDataFrame(rows, "path string, text string"), template_table(spark)).collect()
+    assert {row.path: row.license for row in found} == {path: name for path, (_, name) in files.items()}
