@@ -234,3 +234,14 @@ run"""
     rows = [(path, text) for path, (text, _) in files.items()]
     found = scan_licenses(spark.createDataFrame(rows, "path string, text string"), template_table(spark)).collect()
     assert {row.path: row.license for row in found} == {path: name for path, (_, name) in files.items()}
+
+
+def test_an_unknown_licence_file_covers_its_directory(spark):
+    files = [("LICENSE", "Released under the MIT License."), ("tools/licenses.py", "print()"), ("tools/a.py", ""),
+             ("vendor/x/LICENSE.txt", "All rights reserved. Ask Doe Inc. before any use."), ("vendor/x/a.c", ""), ("vendor/x/deep/b.c", None),
+             ("vendor/y/COPYING", None), ("vendor/y/c.c", ""), ("vendor/d.c", "")]
+    found = scan_licenses(spark.createDataFrame(files, "path string, text string"), template_table(spark)).collect()
+    root, x, y = ("MIT", "LICENSE"), (None, "vendor/x/LICENSE.txt"), (None, "vendor/y/COPYING")
+    assert {row.path: (row.license, row.found_in) for row in found} == {
+        "LICENSE": root, "tools/licenses.py": root, "tools/a.py": root, "vendor/x/LICENSE.txt": x, "vendor/x/a.c": x,
+        "vendor/x/deep/b.c": x, "vendor/y/COPYING": y, "vendor/y/c.c": y, "vendor/d.c": root}

@@ -63,7 +63,9 @@ _VARIANTS = (
 
 # Lines that may be part of a licence notice.
 _NOTICE = r"(?i)licen[sc]e|copyright|permission|redistribut|creative commons|public domain|\b[al]?gpl|\bspdx\b"
-_LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)[^/]*$"
+# LICENSE-MIT or COPYING.txt, but neither licensees.txt nor source code and settings such as licenses.py.
+_LICENCE_FILE = (r"(?i)(^|/)((un)?licen[sc]es?|copying)(?![a-z])"
+                 r"(?![^/]*\.(py|pyi|[ch]|cc|cpp|cxx|hpp|cs|java|kt|scala|go|rs|rb|php|pl|sh|swift|[cm]?[jt]s|[jt]sx|sql|css|json|ya?ml|toml|xml|csv)$)[^/]*$")
 
 _NOTICE_LINE = re.compile(_NOTICE)
 _SPDX_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.:+-]*\)*"
@@ -214,21 +216,21 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_score: float = 0.5
     similar to a template from ``min_score`` on: the whole text of a licence file,
     the header of any file, or a notice elsewhere.  A file without one takes the
     licence of the licence file (LICENSE, COPYING and the like) in its own
-    directory or the nearest one above.
-    ``found_in`` is the path that the licence comes from; it and ``license`` are
-    null where neither is found.  Rows without a path are left out; a null text
-    has no notice.
+    directory or the nearest one above, which is null when that file's licence is
+    not known.  ``found_in`` is the path that decides, null where there is none.
+    Rows without a path are left out; a null text has no notice.
     """
     files = files.where("path is not null")
     best = F.max(F.struct("score", "license")).alias("best")
     own = own_licenses(files, templates, min_score).groupBy("path").agg(best)
     own = stage_table(own.select("path", "best.*"), "own-licenses")
     folder = F.regexp_extract("path", r"(?s)^(.*/)?[^/]*$", 1)
+    paths = files.select("path").distinct()
+    # Licence files that no template fits count too: what they cover isn't under a farther directory's licence.
     granted = (
-        own.where(F.col("path").rlike(_LICENCE_FILE)).select(folder.alias("folder"), "license", "score", "path")
+        paths.where(F.col("path").rlike(_LICENCE_FILE)).join(own, "path", "left").select(folder.alias("folder"), "license", "score", "path")
         .groupBy("folder").agg(F.max(F.struct("score", "license", F.col("path").alias("found_in"))).alias("grant"))
     )
-    paths = files.select("path").distinct()
     bare = paths.join(own, "path", "left_anti").select("path", folder.alias("folder"))
     # Every directory is looked up once, not once per file.
     steps = F.split("folder", "/")
