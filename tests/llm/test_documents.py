@@ -158,6 +158,19 @@ def test_personal_data_spans():
         find_spans(long)
 
 
+def test_account_numbers_next_to_capitals_and_numbers():
+    # Made-up texts around the usual example numbers.
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    for text, numbers in [
+        (f"IBAN {german} BIC COBADEFFXXX", [german]), (f"{german} {british} {norwegian} 12 EUR", [german, british, norwegian]),
+        (f"REF AB12 INVOICE NUMBER 7 {german} 2024", [german]), (f"{german.replace(' ', '')} BIC", [german.replace(" ", "")]),
+        (f"{german}7 BIC", []), (f"{german[:-1]}1 BIC", []), (german[:-3], []),
+    ]:
+        assert [text[start:end] for kind, start, end, _ in find_spans(text) if kind == "iban"] == numbers
+    find_spans("DE89 " * 100_000)
+    find_spans("A" * 300_000 + "1 DE89" + "1" * 300_000)
+
+
 def test_personal_data_equals_the_plain_patterns(spark):
     draw = random.Random(11)
     texts = ["".join(draw.choice("a1.@-+ 0(é") for _ in range(60)) for _ in range(3000)]

@@ -23,6 +23,13 @@ _IP = re.compile(r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++|[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++|[0-9]")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Characters of an account number by its country code.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 # A kind's likelihood without context, and the words that raise it when they
@@ -90,10 +97,19 @@ def _phones(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _ibans(text: str) -> Iterator[tuple[int, int]]:
-    for found in _IBAN.finditer(text):
-        number = found[0].replace(" ", "")
-        if 15 <= len(number) <= 34 and mod97(number):
-            yield found.span()
+    found = _IBAN.search(text)
+    while found:
+        start, end = found.span()
+        length = _IBAN_LENGTHS.get(text[start:start + 2])
+        if length:
+            # Upper-case words and numbers that follow are not part of it.
+            while end > start and end - start - text.count(" ", start, end) > length:
+                end = text.rfind(" ", start, end)
+        number = text[start:end].replace(" ", "")
+        right = len(number) == (length or len(number)) and mod97(number)
+        if right:
+            yield start, end
+        found = _IBAN.search(text, end if right else start + 1)
 
 
 def _national_ids(text: str) -> Iterator[tuple[int, int]]:
