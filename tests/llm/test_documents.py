@@ -9,6 +9,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradeflows.llm.components import connected_components
 from tradeflows.llm.contamination import best_match, drop_contaminated, find_contamination
@@ -18,7 +19,7 @@ from tradeflows.llm.licenses import scan_licenses, template_table
 from tradeflows.llm.personal_data import find_personal_data, find_spans, luhn, mod97
 from tradeflows.llm.quality import keep_good_texts, learn_quality
 from tradeflows.llm.similar_sets import drop_similar, similar_documents
-from tradeflows.llm.url_filter import RULE_SCHEMA, filter_urls
+from tradeflows.llm.url_filter import RULE_SCHEMA, filter_urls, resolve_dots
 
 # 'digest', 'key' and 'n_points' are names that the operators use themselves.
 DOC_SCHEMA = "doc_id long, text string, digest int, key string, n_points string"
@@ -147,6 +148,19 @@ def test_url_rules_and_aliases(spark):
     assert (found[4].host, found[4].path, found[4].rule) == ("", "", None)
 
 
+def test_url_rules_follow_resolved_paths(spark):
+    paths = {"/en/../de/x": "/de/x", "/a/b/..": "/a/", "/a/./b/.": "/a/b/", "/../../x?q=/../y": "/x?q=/../y", "/a..b/...": "/a..b/...", "": "", "/": "/"}
+    urls = spark.createDataFrame([(f"http://a.test{path}",) for path in paths], "url string")
+    found = {row.url: row.plain for row in urls.select("url", resolve_dots(F.col("url")).alias("plain")).collect()}
+    assert found == {f"http://a.test{path}": f"http://a.test{plain}" for path, plain in paths.items()}
+    pages = [(1, "http://a.test/en/x", '<link rel=canonical href="../de/x">'), (2, "http://a.test/en/../de/y", None),
+             (3, "http://a.test/de/../en/z", None), (4, "http://a.test/q/../r", '<link rel=canonical href="/de/r">')]
+    rules = spark.createDataFrame([("a.test", "/de/", "block")], RULE_SCHEMA)
+    judged = filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {row.page_id: (row.verdict, row.decided_by) for row in judged} == {
+        1: ("block", "alias"), 2: ("block", "rule"), 3: ("allow", "default"), 4: ("block", "alias")}
+
+
 def test_personal_data_spans():
     text = "Card 4111 1111 1111 1111, mail a.b@c-d.org or x@y; 10.0.0.256 10.0.0.25 +49 (30) 1234567. IBAN GB82 WEST 1234 5698 7654 32"
     found = {kind: text[start:end] for kind, start, end, _ in find_spans(text)}

@@ -34,6 +34,20 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _ADDRESS, 2), F.lit(""))
 
 
+def resolve_dots(url: Column) -> Column:
+    """The url with the steps ``.`` and ``..`` of its path carried out, as a browser does before it asks for a page."""
+    path = url_path(url)
+    steps = F.split(path, "/")
+    dots = F.element_at(steps, -1).isin(".", "..")
+    kept = F.aggregate(
+        F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    plain = F.concat(F.lit("/"), F.array_join(F.when(dots, F.concat(kept, F.array(F.lit("")))).otherwise(kept), "/"))
+    site, rest = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1), F.regexp_extract(url, r"(?s)^.*?://[^?#]*(.*)$", 1)
+    return F.when(path.rlike(r"/\.\.?(/|\z)"), F.concat(site, plain, rest)).otherwise(url)
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """``url, target`` of each page's canonical link and page-level redirect.
 
@@ -58,8 +72,8 @@ def alias_links(pages: DataFrame) -> DataFrame:
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``url, rule, rule_verdict`` of each distinct url that a rule covers.
 
-    A rule covers its host and every subdomain when the url's path starts with
-    the rule's path.  The longest rule wins; between equally long ones, an
+    A rule covers its host and every subdomain when the url's path, without ``.``
+    and ``..``, starts with the rule's path.  The longest rule wins; between equally long ones, an
     allowing rule, then the first in text order.
     """
     labels = F.split(url_host(F.col("url")), r"\.")
@@ -67,7 +81,7 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
                            lambda i: F.array_join(F.slice("labels", i, F.size("labels")), "."))
     hosts = (
         urls.select("url").where(F.col("url").contains("://"))
-        .select("url", url_path(F.col("url")).alias("url_path"), labels.alias("labels"))
+        .select("url", url_path(resolve_dots(F.col("url"))).alias("url_path"), labels.alias("labels"))
         .select("url", "url_path", F.explode(suffixes).alias("host"))
     )
     rule = F.concat("host", "path")
@@ -103,11 +117,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     links = alias_links(pages)
     if redirects is not None:
         links = links.unionByName(redirects.select("url", "target"))
-    links = stage_table(links, "alias-links")
+    # Two spellings of one address are one node.
+    links = stage_table(links.select(resolve_dots(F.col("url")).alias("url"), resolve_dots(F.col("target")).alias("target")), "alias-links")
     addresses = pages.select("page_id", "url")
     judged = (
-        addresses.join(match_rules(addresses.distinct(), rules), "url", "left")
-        .join(alias_verdicts(links, rules), "url", "left")
+        addresses.join(match_rules(addresses.distinct(), rules), "url", "left").withColumn("address", resolve_dots(F.col("url")))
+        .join(alias_verdicts(links, rules).withColumnRenamed("url", "address"), "address", "left")
     )
     return judged.select(
         "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "rule",
