@@ -5,6 +5,7 @@ Each takes (spark, folder) and covers every row and whole text.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -20,7 +21,8 @@ from tradeflows.llm.quality import learn_quality, quality_score
 from tradeflows.llm.similar_sets import similar_documents
 from tradeflows.llm.token_files import read_tokens, write_tokens
 from tradeflows.llm.url_filter import RULE_SCHEMA, filter_urls
-from tradeflows.runtime import shared_dir
+from tradeflows.llm.vector_codes import compress_vectors
+from tradeflows.runtime import shared_dir, small_side
 
 # Ends each document in stored token ids.
 END_ID = 2
@@ -112,3 +114,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that occur in documents, with the number of words changed."""
     return find_contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Short code of every embedding, its error, and the error summed over all embeddings of its label."""
+    coded, books = compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "label", "embedding"))
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(small_side(totals), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
