@@ -1,9 +1,15 @@
 """The CSV folder reader gives the same rows however the files are cut."""
 
+import csv
+import io
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tradeflows.plans.release import Release
+from tradeflows.functions.text import csv_fields, ends_inside_quotes, pad_code
+from tradeflows.sources import folder as csv_folder
 from tradeflows.sources.folder import list_folder, read_flow_records, read_release_folder
 from fixtures import EDGE_FILES, write_release
 
@@ -81,3 +87,64 @@ def test_quoted_fields_and_unreadable_files(spark):
     assert sorted(map(tuple, rows.collect())) == [
         (name, 2, "2020", "4", "8", '01,\r\n\r\n21 "x"', "1.5", ""), (name, 6, "2020", "5", "", "NA", "2", None)]
     assert sorted(map(tuple, unreadable.collect())) == [("BACI_HS1_Y2021.csv", 3), ("BACI_HS1_Y2022.csv", 3)]
+
+
+def test_stray_quotes_are_text(spark, cut):
+    # Made-up notes: quotes that open no field, far apart, and real enclosed fields between them.
+    lines = [f"2020,4,8,{n:06d},1.5," + {5: '5" pipe', 9: '"two\nlines, ""a"" b"', 300: '12" x 3"', 301: '"closed"', 302: '"a"b"c'}.get(n, "")
+             for n in range(400)]
+    folder = write_release({"BACI_HS1_Y2020.csv": "t,i,j,k,v,note\n" + "\n".join(lines) + "\n"})
+    rows, unreadable = read_release_folder(spark, folder)
+    assert rows.count() == 400 and unreadable.count() == 0
+    notes = read_flow_records(list_folder(spark, folder), ("note",)).where("note != ''").select("k", "note", "line_no").collect()
+    assert {int(row.k): (row.note, row.line_no) for row in notes} == {
+        5: ('5" pipe', 7), 9: ('two\nlines, "a" b', 11), 300: ('12" x 3"', 303), 301: ("closed", 304), 302: ('ab"c', 305)}
+
+
+def test_records_match_pythons_reader_wherever_blocks_end(spark):
+    # Made-up text: random fields full of quotes, commas and line breaks.
+    draw = random.Random(5)
+    files = {}
+    for number in range(6):
+        rows = [["2020", "4", "8", str(k), "".join(draw.choices('ab",\n', [8, 8, number, 2, 1], k=draw.randrange(9)))] for k in range(300)]
+        out = io.StringIO()
+        csv.writer(out, lineterminator="\n").writerows([["t", "i", "j", "k", "note"], *rows])
+        files[f"BACI_HS1_Y202{number}.csv"] = out.getvalue()
+    folder = write_release(files)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    try:
+        found = read_flow_records(list_folder(spark, folder), ("note",)).select("file_name", "line_no", "k", "note").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = []
+    for name, text in files.items():
+        reader, begins = csv.reader(io.StringIO(text, newline="")), 1
+        for fields in reader:
+            if begins > 1:
+                want.append((name, begins, fields[3], fields[4]))
+            begins = reader.line_num + 1
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_a_quote_left_open_rejects_its_file_without_joining_the_rest(spark, monkeypatch):
+    monkeypatch.setattr(csv_folder, "MAX_RECORD_LINES", 50)
+    lines = [f'2020,4,8,{n},{chr(34) if n in (10, 190) else ""}x' for n in range(200)]
+    folder = write_release({"BACI_HS1_Y2020.csv": "t,i,j,k,note\n" + "\n".join(lines), "BACI_HS1_Y2021.csv": "t,i,j,k\n2021,4,8,1\n"})
+    rows, unreadable = read_release_folder(spark, folder)
+    assert [row.file_name for row in rows.collect()] == ["BACI_HS1_Y2021.csv"]
+    assert sorted(map(tuple, unreadable.collect())) == [("BACI_HS1_Y2020.csv", 12)]
+
+
+def test_fields_and_open_quotes(spark):
+    texts = ['a,"b,""c""",d', '"a\nb",', ',,', '"a"b,c', 'a"b,"c', '"', '""', '"""', '5" x,6" y', '"a",b"', ' "a"']
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").select("text", csv_fields("text").alias("fields"), ends_inside_quotes("text").alias("open")).collect()
+    for row in rows:
+        if not row.open:
+            assert row.fields == next(csv.reader(io.StringIO(row.text, newline="")))
+    assert [row.text for row in rows if row.open] == ['a"b,"c', '"', '"""']
+
+
+def test_only_digits_are_padded(spark):
+    codes = ["123", "123\n", "12a", "", None, "1234567"]
+    padded = [row[0] for row in spark.createDataFrame([(code,) for code in codes], "k string").select(pad_code("k")).collect()]
+    assert padded == ["000123", "123\n", "12a", "", None, "1234567"]

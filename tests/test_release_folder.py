@@ -11,6 +11,7 @@ from tradeflows.operators import summary as M
 from tradeflows.plans.batch import read_manifest, read_output, run_trade_job
 from tradeflows.plans.options import RunOptions
 from tradeflows.plans.release import Release
+from tradeflows.operators.enrich import enrich_flows
 from fixtures import EDGE_FILES, write_release
 
 
@@ -144,3 +145,39 @@ def test_batch_in_other_formats(spark, release, scratch, fmt):
     assert result.manifest["use_sample"] is True and result.manifest["sample_fraction"] == 0.5
     assert result.manifest["seed"] == 3
     assert os.path.exists(os.path.join(scratch, "run/flows_summary.csv"))
+
+
+# The same release with more columns: a note in one flow file, a region and a section in the lookups.
+WIDE_FILES = dict(EDGE_FILES) | {
+    "country_codes_V1.csv": "country_code,region,country_name,country_iso2,country_iso3\n4,Asia,Afghanistan,AF,AFG\n8,,Albania,AL,ALB\n516,NA,Namibia,NA,NAM\n",
+    "product_codes_V1.csv": 'code,description,section\n010121,"Horses, live",I\n270900,Crude oil,V\n',
+    "BACI_HS02_Y2021_V1.csv": 't,note,j,i,k,v,q\n2021, see p. 4 ,4,8,270900,40.0,4.0\n2021,  NA ,8,516,010121,7.0,NA\n',
+    "BACI_HS02_Y2022_V1.csv": "t,i,j,k,v,q,draft\n2022,oops,8,270900,1.0,1.0,x\n",
+}
+
+
+@pytest.mark.parametrize("file_format,use_sample", [("parquet", False), ("csv", True), ("feather", False)])
+def test_other_columns_reach_the_output(spark, scratch, file_format, use_sample):
+    folder = write_release(WIDE_FILES)
+    result = run_trade_job(Release.from_folder(spark, folder), RunOptions(folder, f"{scratch}/flows.x", file_format, use_sample, 1.0))
+    data = read_output(spark, result, file_format)
+    assert data.columns == [
+        "t", "i", "j", "k", "v", "q", "note", "country_code", "exporter_name", "exporter_iso2", "exporter_iso3", "region",
+        "country_code_importer", "importer_name", "importer_iso2", "importer_iso3", "region_importer", "code", "description", "section"]
+    rows = data.select("t", "i", "note", "region", "region_importer", "section").where("t = 2021 or i = 516").collect()
+    assert sorted(map(tuple, rows)) == [(2020, 516, None, "NA", None, None), (2021, 8, " see p. 4 ", None, "Asia", "V"), (2021, 516, None, "NA", None, "I")]
+
+
+def test_names_that_no_role_tells_apart_are_an_error(spark):
+    flows = spark.createDataFrame([(2020, 4, 8, "1", 1.0, 1.0, "x")], "t long, i long, j long, k string, v double, q double, region string")
+    countries = spark.createDataFrame([(4, "A", "Asia")], "country_code long, country_name string, region string")
+    products = spark.createDataFrame([("1", "Oil")], "code string, description string")
+    with pytest.raises(ValueError, match="region"):
+        enrich_flows(flows, countries, products)
+    with pytest.raises(ValueError, match="Note"):
+        Release.from_folder(spark, write_release(WIDE_FILES | {"BACI_HS02_Y2020_V1.csv": "t,i,j,k,Note\n2020,4,8,1,x\n"}))
+
+
+def test_lookup_that_cannot_be_read_fails_the_run(spark):
+    with pytest.raises(ValueError, match="line 3"):
+        Release.from_folder(spark, write_release(WIDE_FILES | {"product_codes_V1.csv": 'code,description\n1,Oil\n2,Gas, liquid\n'}))

@@ -61,17 +61,31 @@ def is_bad_number(c) -> Column:
 def pad_code(c, width: int = PRODUCT_CODE_WIDTH) -> Column:
     """Left-pad an all-digit code shorter than ``width`` with zeros; others unchanged."""
     col = _col(c)
-    return F.when(col.rlike(r"^[0-9]+$") & (F.length(col) < width), F.lpad(col, width, "0")).otherwise(col)
+    return F.when(col.rlike(r"^[0-9]+\z") & (F.length(col) < width), F.lpad(col, width, "0")).otherwise(col)
+
+
+# A quote encloses a field only at its beginning; anywhere else in a field it is text.
+_ENCLOSED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{_ENCLOSED}[^,]*+|[^",][^,]*+|)'
+
+
+def ends_inside_quotes(text) -> Column:
+    """Whether CSV text that begins with a new field ends within an enclosed one that goes on."""
+    return _col(text).rlike(rf'^(?:{_FIELD},)*+"[^"]*+(?:""[^"]*+)*+\z')
 
 
 def csv_fields(record) -> Column:
     """The fields of a CSV record as an array of text, enclosing quotes removed and doubled ones halved."""
     c = _col(record)
     # The comma put before the record makes every field begin with one.
-    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'), F.lit(1))
-    plain = F.transform(raw, lambda x: F.when(
-        x.startswith('"'), F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
-    return F.when(c.contains('"'), plain).otherwise(F.split(c, ","))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(rf",({_ENCLOSED}[^,]*+|[^,]*+)"), F.lit(1))
+
+    def plain(x: Column) -> Column:
+        enclosed = F.regexp_extract(x, f"^{_ENCLOSED}", 0)
+        inner = F.replace(F.substring(enclosed, F.lit(2), F.length(enclosed) - 2), F.lit('""'), F.lit('"'))
+        return F.when(x.startswith('"'), F.concat(inner, F.substring(x, F.length(enclosed) + 1, F.length(x)))).otherwise(x)
+
+    return F.when(c.contains('"'), F.transform(raw, plain)).otherwise(F.split(c, ","))
 
 
 def header_columns(header) -> Column:

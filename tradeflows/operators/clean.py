@@ -18,7 +18,7 @@ from tradeflows.functions.text import (
     pad_code, parse_integer, parse_number, year_in_file_name,
 )
 from tradeflows.runtime import small_side
-from tradeflows.schema import INTEGER_KEYS, MEASURES, PRODUCT_KEY, ROLE_FLOWS
+from tradeflows.schema import FLOW_COLUMNS, INTEGER_KEYS, MEASURES, PRODUCT_KEY, ROLE_FLOWS, ROW_ID
 
 
 def _text(records: DataFrame, name: str):
@@ -178,9 +178,11 @@ def accepted_files(status: DataFrame) -> DataFrame:
     )
 
 
-def union_flows(records: DataFrame, status: DataFrame, keep_q_flag: bool = False) -> DataFrame:
+def union_flows(records: DataFrame, status: DataFrame, keep_q_flag: bool = False, others: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of all accepted flow files, stacked; missing measures stay null.
 
+    ``others`` names further columns to carry along: their text stays as it is, but missing tokens are null.
+
     Columns were bound by header name when the rows were read, so files that
     list their columns in another order stack correctly.  Repeated lines stay
     separate rows.  Rejected files contribute nothing.
@@ -193,9 +195,10 @@ def union_flows(records: DataFrame, status: DataFrame, keep_q_flag: bool = False
         *[parse_integer(_text(records, c)).alias(c) for c in INTEGER_KEYS],
         missing_to_null(_text(records, "k")).alias("k"),
         *[parse_number(_text(records, c)).alias(c) for c in MEASURES],
+        *[F.when(~is_missing_token(F.col(f"`{c}`")), F.col(f"`{c}`")).alias(c) for c in others],
         "_has_q",
     )
-    cols = ["file_name", "line_no", "t", "i", "j", "k", "v", "q"]
+    cols = ["file_name", "line_no", "t", "i", "j", "k", "v", "q", *[f"`{c}`" for c in others]]
     return typed.select(*cols, "_has_q") if keep_q_flag else typed.select(*cols)
 
 
@@ -205,16 +208,18 @@ def fill_measures(flows: DataFrame) -> DataFrame:
     ``flows`` is ``union_flows(..., keep_q_flag=True)``; rows of a file whose
     header has no q column keep a null q.
     """
+    others = [c for c in flows.columns if c not in (*ROW_ID, *FLOW_COLUMNS, "_has_q")]
     return flows.select(
         "file_name", "line_no", "t", "i", "j", "k",
         F.coalesce(F.col("v"), F.lit(0.0)).alias("v"),
         F.when(F.col("_has_q"), F.coalesce(F.col("q"), F.lit(0.0))).alias("q"),
+        *[F.col(f"`{c}`") for c in others],
     )
 
 
-def clean_flows(records: DataFrame, status: DataFrame) -> DataFrame:
-    """The clean flows every later job reads: accepted, typed and filled."""
-    return fill_measures(union_flows(records, status, keep_q_flag=True))
+def clean_flows(records: DataFrame, status: DataFrame, others: tuple[str, ...] = ()) -> DataFrame:
+    """The clean flows every later job reads: accepted, typed and filled, with ``others`` carried along."""
+    return fill_measures(union_flows(records, status, keep_q_flag=True, others=others))
 
 
 def cast_keys(clean: DataFrame, products: DataFrame, width: int = 6) -> DataFrame:

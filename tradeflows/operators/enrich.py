@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflows.runtime import small_side
-from tradeflows.schema import COUNTRY_KEY, COUNTRY_LABELS, ENRICHED_COLUMNS, PRODUCT_KEY, PRODUCT_LABEL
+from tradeflows.schema import (
+    COUNTRY_KEY, COUNTRY_LABELS, ENRICHED_COLUMNS, FLOW_COLUMNS, PRODUCT_KEY, PRODUCT_LABEL, ROW_ID, check_names,
+)
 
 ROLES = ("exporter", "importer")
 
@@ -31,16 +33,20 @@ def _check_clash(left: DataFrame, right: DataFrame) -> None:
         raise ValueError(f"column name clash in lookup join: {clash[0]}")
 
 
-def country_role(countries: DataFrame, role: str) -> DataFrame:
+def country_role(countries: DataFrame, role: str, taken: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """The country lookup with its columns named for ``role``.
 
     Exporter labels become exporter_name, exporter_iso2, exporter_iso3 and the
     key stays country_code; importer labels become importer_* and the key
-    country_code_importer.  Labels absent from the lookup are skipped.
+    country_code_importer.  Labels absent from the lookup are skipped.  Other columns keep
+    their names, except that an importer's get the ending _importer where the
+    flows have a column of that name (``taken``), as after the exporter's join.
     """
     if role not in ROLES:
         raise ValueError(f"unknown country role: {role}")
     names = {k: v for k, v in _role_names(role).items() if k in countries.columns}
+    if role == "importer":
+        names |= {c: f"{c}_importer" for c in countries.columns if c in taken and c not in (COUNTRY_KEY, *COUNTRY_LABELS)}
     return countries.withColumnsRenamed(names)
 
 
@@ -67,27 +73,44 @@ def join_exporter(flows: DataFrame, countries: DataFrame) -> DataFrame:
 
 def join_importer(flows: DataFrame, countries: DataFrame) -> DataFrame:
     """Left join on j = country_code, adding country_code_importer and importer_* labels."""
-    lookup = country_role(countries, "importer")
+    lookup = country_role(countries, "importer", flows.columns)
     _check_clash(flows, lookup)
     return flows.join(small_side(lookup), F.col("j") == F.col("country_code_importer"), "left")
 
 
 def join_product(flows: DataFrame, products: DataFrame) -> DataFrame:
     """Left join on k = code as exact text (no padding), adding code and description."""
-    lookup = products.select(F.col(PRODUCT_KEY).cast("string").alias(PRODUCT_KEY), PRODUCT_LABEL)
+    lookup = products.withColumn(PRODUCT_KEY, F.col(PRODUCT_KEY).cast("string"))
     _check_clash(flows, lookup)
     return flows.join(small_side(lookup), F.col("k") == F.col(PRODUCT_KEY), "left")
 
 
+def enriched_columns(flows: DataFrame, countries: DataFrame, products: DataFrame) -> list[str]:
+    """Names of the enriched columns in output order, each table's other columns after those it always has.
+
+    Fails, naming the column, when two tables bring the same name and no role tells them apart.
+    """
+    def others(table: DataFrame, known: tuple[str, ...]) -> list[str]:
+        return [c for c in table.columns if c not in known]
+
+    of_country = others(countries, (COUNTRY_KEY, *COUNTRY_LABELS))
+    names = [*ENRICHED_COLUMNS[:6], *others(flows, (*ROW_ID, *FLOW_COLUMNS)), *ENRICHED_COLUMNS[6:10], *of_country,
+             *ENRICHED_COLUMNS[10:14], *[f"{c}_importer" for c in of_country], *ENRICHED_COLUMNS[14:],
+             *others(products, (PRODUCT_KEY, PRODUCT_LABEL))]
+    check_names(names)
+    return names
+
+
 def enrich_flows(clean: DataFrame, countries: DataFrame, products: DataFrame, keep: tuple = ()) -> DataFrame:
-    """The sixteen-column enriched flows, plus any ``keep`` columns of ``clean`` at the end.
+    """The sixteen enriched columns, the tables' other ones among them, and any ``keep`` columns of ``clean`` at the end.
 
     Clean flows are joined to exporter, importer and product labels in turn;
     a flow without a match keeps null labels.
     """
-    base = clean.select("t", "i", "j", "k", "v", "q", *keep)
+    names = enriched_columns(clean, countries, products)
+    base = clean.drop(*[c for c in ROW_ID if c not in keep])
     out = join_product(join_importer(join_exporter(base, countries), countries), products)
-    return out.select(*ENRICHED_COLUMNS, *keep)
+    return out.select(*[F.col(f"`{c}`") for c in names], *keep)
 
 
 def unmatched_codes(clean: DataFrame, countries: DataFrame, products: DataFrame) -> DataFrame:

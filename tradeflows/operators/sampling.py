@@ -23,10 +23,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflows.operators.enrich import country_role
+from tradeflows.operators.enrich import country_role, enriched_columns
 from tradeflows.runtime import materialize, small_side
 from tradeflows.schema import (
-    COUNTRY_KEY, DEFAULT_FRACTION, ENRICHED_COLUMNS, FLOW_COLUMNS, PRODUCT_KEY, ROW_ID, STRATA,
+    COUNTRY_KEY, DEFAULT_FRACTION, PRODUCT_KEY, ROW_ID, STRATA,
 )
 
 _MASK63 = 0x7FFFFFFFFFFFFFFF
@@ -117,7 +117,7 @@ def stratified_sample(df: DataFrame, fraction: float = DEFAULT_FRACTION, seed: i
 
 def _numbered(lookup: DataFrame, key: str, position: str) -> DataFrame:
     """``lookup`` with the position of each row among those of its key, from 0."""
-    return lookup.withColumn(position, F.row_number().over(Window.partitionBy(key).orderBy(*lookup.columns)) - 1)
+    return lookup.withColumn(position, F.row_number().over(Window.partitionBy(key).orderBy(*[F.col(f"`{c}`") for c in lookup.columns])) - 1)
 
 
 def sample_enriched(clean: DataFrame, countries: DataFrame, products: DataFrame,
@@ -129,7 +129,9 @@ def sample_enriched(clean: DataFrame, countries: DataFrame, products: DataFrame,
     the few repeated codes alone; each copy then takes its own lookup row.
     """
     sides = (("i", countries, COUNTRY_KEY), ("j", countries, COUNTRY_KEY), ("k", products, PRODUCT_KEY))
-    flows = clean.select(*ROW_ID, *FLOW_COLUMNS)
+    names = enriched_columns(clean, countries, products)
+    carried = [F.col(f"`{c}`") for c in clean.columns]
+    flows = clean
     copies = F.lit(1).cast("long")
     for column, lookup, key in sides:
         repeated = lookup.groupBy(F.col(key).alias(f"_key_{column}")).agg(F.count(F.lit(1)).alias(f"_rows_{column}"))
@@ -143,17 +145,17 @@ def sample_enriched(clean: DataFrame, countries: DataFrame, products: DataFrame,
         rows = F.coalesce(F.col(f"_rows_{column}"), F.lit(1))
         positions.append((rest % rows).alias(f"_at_{column}"))
         rest = F.floor(rest / rows)
-    kept = stratified_sample(flows.select(*ROW_ID, *FLOW_COLUMNS, "_copy", *positions), fraction, seed,
+    kept = stratified_sample(flows.select(*carried, "_copy", *positions), fraction, seed,
                              hash_columns=(*ROW_ID, "_copy"))
     lookups = (
-        (country_role(_numbered(countries, COUNTRY_KEY, "_nth_i"), "exporter"), "i", COUNTRY_KEY),
-        (country_role(_numbered(countries, COUNTRY_KEY, "_nth_j"), "importer"), "j", "country_code_importer"),
+        (_numbered(country_role(countries, "exporter"), COUNTRY_KEY, "_nth_i"), "i", COUNTRY_KEY),
+        (_numbered(country_role(countries, "importer", countries.columns), "country_code_importer", "_nth_j"), "j", "country_code_importer"),
         (_numbered(products, PRODUCT_KEY, "_nth_k"), "k", PRODUCT_KEY),
     )
     for lookup, column, key in lookups:
         same = (F.col(column) == F.col(key)) & (F.col(f"_at_{column}") == F.col(f"_nth_{column}"))
         kept = kept.join(small_side(lookup), same, "left")
-    return kept.select(*ENRICHED_COLUMNS)
+    return kept.select(*[F.col(f"`{c}`") for c in names])
 
 
 def bernoulli_sample(df: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = 0,

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from tradeflows.operators import clean as C
 from tradeflows.operators.enrich import enrich_flows
 from tradeflows.operators.sampling import sample_enriched
-from tradeflows.runtime import materialize
+from tradeflows.runtime import materialize, stage_table
+from tradeflows.schema import RECORD_SCHEMA
 from tradeflows.sources.catalog import file_listing, input_folder, require_lookups
+from tradeflows.sources.folder import other_columns
 from tradeflows.sources.lookups import load_countries, load_products
 
 # Table files of a release folder, stored as Parquet.
@@ -73,9 +75,8 @@ class Release:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Release":
-        """A release read straight from a folder of CSV files."""
+        """A release read straight from a folder of CSV files, with all columns that its files have."""
         from tradeflows.sources import folder as D
-        from tradeflows.sources.lookups import read_lookup_csv
         from tradeflows.schema import ROLE_FLOWS
         D.register_for_workers()
         listing = materialize(D.list_folder(spark, folder))
@@ -83,9 +84,9 @@ class Release:
         files = file_listing(listing, root)
         lookups = require_lookups(files.select("path", "file_name", "role", "selected"))
         flow_paths = files.where((F.col("role") == ROLE_FLOWS) & F.col("selected")).select("path", "header")
-        records = D.read_flow_records(flow_paths)
-        return cls(listing, records, read_lookup_csv(spark, lookups["countries"]),
-                   read_lookup_csv(spark, lookups["products"]), root)
+        records = D.read_flow_records(flow_paths, D.other_columns(flow_paths))
+        return cls(listing, records, D.read_lookup_file(spark, lookups["countries"]),
+                   D.read_lookup_file(spark, lookups["products"]), root)
 
     def _once(self, key, build):
         if key not in self._cache:
@@ -126,15 +127,25 @@ class Release:
         self.require_accepted()
         return C.union_flows(self.records, self.status())
 
+    def others(self) -> tuple[str, ...]:
+        """Columns of the accepted flow files besides the flow columns."""
+        def find():
+            known = [c for c in self.records.columns if c not in RECORD_SCHEMA.fieldNames()]
+            if not known:
+                return ()
+            return tuple(c for c in other_columns(self.status().where("accepted")) if c in known)
+        return self._once("others", find)
+
     def clean(self) -> DataFrame:
-        """Clean flows: file_name, line_no, t, i, j, k, v, q; fails when no file is accepted."""
+        """Clean flows: file_name, line_no, t, i, j, k, v, q and other columns; fails when no file is accepted."""
         self.require_accepted()
-        return C.clean_flows(self.records, self.status())
+        return C.clean_flows(self.records, self.status(), self.others())
 
     def enriched(self, keep: tuple = ()) -> DataFrame:
-        """Enriched flows (16 columns), with ``keep`` columns of the clean flows appended."""
+        """Enriched flows, with ``keep`` columns of the clean flows appended."""
         return enrich_flows(self.clean(), self.countries(), self.products(), keep)
 
     def sample(self, fraction: float, seed: int) -> DataFrame:
         """The stratified sample of the enriched flows."""
-        return sample_enriched(self.clean(), self.countries(), self.products(), fraction, seed)
+        # The sample passes over the flows three times; their text is parsed once.
+        return sample_enriched(stage_table(self.clean(), "clean-flows"), self.countries(), self.products(), fraction, seed)

@@ -90,3 +90,12 @@ FORMATS = ("parquet", "feather", "csv")
 DEFAULT_FRACTION = 0.01
 TOP_N = 10
 PRODUCT_CODE_WIDTH = 6
+
+
+def check_names(names) -> None:
+    """An error that names the first column whose name, but for its case, is taken already."""
+    taken: dict[str, str] = {}
+    for name in names:
+        if name.lower() in taken:
+            raise ValueError(f"column name clash: {name!r} and {taken[name.lower()]!r}")
+        taken[name.lower()] = name

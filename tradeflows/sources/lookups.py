@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeflows.schema import COUNTRY_KEY, COUNTRY_LABELS, INTEGER_PATTERN, PRODUCT_KEY, PRODUCT_LABEL
 
 
+def _others(lookup: DataFrame, known: tuple[str, ...]) -> list[Column]:
+    return [F.col(f"`{c}`").cast("string").alias(c) for c in lookup.columns if c not in known]
+
+
 def load_countries(countries: DataFrame) -> DataFrame:
-    """Country lookup with a BIGINT key and its labels unchanged.
+    """Country lookup with a BIGINT key, its labels unchanged and any other columns as text after them.
 
     Labels are kept as written: no trimming, and the two-letter code ``NA`` is
     a real value.  A code listed twice stays twice (joins on it fan out).  A
@@ -30,22 +34,15 @@ def load_countries(countries: DataFrame) -> DataFrame:
         (F.col(c) if c in countries.columns else F.lit(None)).cast("string").alias(c)
         for c in COUNTRY_LABELS
     ]
-    return countries.select(checked.cast("bigint").alias(COUNTRY_KEY), *labels)
+    return countries.select(checked.cast("bigint").alias(COUNTRY_KEY), *labels, *_others(countries, (COUNTRY_KEY, *COUNTRY_LABELS)))
 
 
 def load_products(products: DataFrame) -> DataFrame:
-    """Product lookup with its code kept as text (leading zeros kept)."""
+    """Product lookup with its code kept as text (leading zeros kept), and any other columns as text."""
     return products.select(
         F.col(PRODUCT_KEY).cast("string").alias(PRODUCT_KEY),
         F.col(PRODUCT_LABEL).cast("string").alias(PRODUCT_LABEL),
-    )
-
-
-def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a lookup CSV file with every field as text; only empty fields are null."""
-    return (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-        .option("inferSchema", False).csv(path)
+        *_others(products, (PRODUCT_KEY, PRODUCT_LABEL)),
     )
 
 
