@@ -13,8 +13,9 @@ if merging the two from single characters leaves them apart.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from functools import lru_cache, partial
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -48,8 +49,18 @@ class PieceModel:
         by_word = all(len(UNITS.findall(piece)) == 1 for piece in self.ids)
         self.units = UNITS if by_word else re.compile("(?s).+")
         self.memo = Memo(lambda unit: np.array(self.segment(unit), "<i4").tobytes())
-        self.stands = {piece for piece in self.ids if self.merged(piece) == [piece]}
-        self.follows = Memo(lambda pair: self.merged(pair[0] + pair[1]) == [*pair], limit=200_000)
+        self.halves: dict[str, tuple[str, str]] = {}
+        self.endings = ahocorasick.Automaton()
+        for piece in self.ids:
+            if self.merged(piece) == [piece]:
+                self.endings.add_word(piece, piece)
+        self.endings.make_automaton()
+        # Merging goes on from better to worse scores, but for pieces that don't score below their halves.
+        tied = [piece for piece, halves in self.halves.items()
+                if any(len(half) > 1 and self.scores[half] <= self.scores[piece] for half in halves)]
+        self.tied = [piece for piece in tied if not any(other in piece for other in tied if other != piece)]
+        self.last_parts, self.first_parts = Memo(partial(self._edge, side=1)), Memo(partial(self._edge, side=0))
+        self.follows = Memo(lambda pair: self.stay_apart(*pair), limit=400_000)
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best-scored neighbours, the leftmost first among equals."""
@@ -58,42 +69,81 @@ class PieceModel:
             best, at = max((self.scores.get(a + b, -np.inf), -k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
             if best == -np.inf:
                 break
+            if len(parts) == 2:
+                self.halves[text] = parts[0], parts[1]
             parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
         return parts
 
+    def _edge(self, piece: str, side: int) -> list[tuple[float, str]]:
+        """What stands at one side of a piece while it is put together: scores and parts, from a single character on."""
+        parts = [(self.scores.get(piece, -np.inf), piece)]
+        while len(piece) > 1:
+            piece = self.halves[piece][side]
+            parts.append((self.scores.get(piece, -np.inf), piece))
+        return parts[::-1]
+
+    def stay_apart(self, first: str, second: str) -> bool:
+        """Whether merging two pieces from single characters leaves them as they are."""
+        if any(piece in first + second for piece in self.tied):
+            return self.merged(first + second) == [first, second]
+        left, right = self.last_parts[first], self.first_parts[second]
+        i = j = 0
+        while True:
+            # The next merge within each piece, against one across the border.
+            next_left = left[i + 1][0] if i + 1 < len(left) else -np.inf
+            next_right = right[j + 1][0] if j + 1 < len(right) else -np.inf
+            across = self.scores.get(left[i][1] + right[j][1], -np.inf)
+            if across > next_left and across >= next_right:
+                return False
+            if next_left == next_right == -np.inf:
+                return True
+            if next_left >= next_right:
+                i += 1
+            else:
+                j += 1
+
     def segment(self, text: str) -> list[int]:
         """Ids of a text whose blanks are written as ``SPACE``."""
-        stands, follows, longest = self.stands, self.follows, self.longest
+        follows, window = self.follows, 4 * self.longest
         ids: list[int] = []
         last = {0: (0, "")}  # for each place of the window: where its last piece starts, and the piece
-        done = 0
-        for end in range(1, len(text) + 1):
-            for start in range(max(done, end - longest), end):
-                piece = text[start:end]
-                if piece in stands and (not start or follows[last[start][1], piece]):
-                    last[end] = start, piece
-                    break
-            else:
+        done = end = 0
+        # All pieces in the text by their ends, the longest first.
+        for at, piece in self.endings.iter(text):
+            if at < end:
+                continue  # this place has its piece already
+            while end < at:
+                end += 1
                 last[end] = end - 1, text[end - 1]  # no piece has this character
-            if end - done >= 4 * longest or end == len(text):
-                # Later pieces start within the last ``longest`` places; at the end of the text, only there.
-                live = {end} if end == len(text) else set(range(end - longest + 1, end + 1))
-                while len(live) > 1:
-                    live.add(last[place := max(live)][0])
-                    live.remove(place)
-                done, final = self._commit(last, done, live.pop(), ids)
-                last = {place: found for place, found in last.items() if place > done} | {done: final}
+            start = at + 1 - len(piece)
+            if start >= done and (not start or follows[last[start][1], piece]):
+                end = at + 1
+                last[end] = start, piece
+                if end - done >= window:
+                    # Later pieces start within the last ``longest`` places.
+                    settled = self._commit(last, done, set(range(end - self.longest + 1, end + 1)), ids)
+                    for place in range(done, settled):
+                        del last[place]
+                    done = settled
+        for end in range(end + 1, len(text) + 1):
+            last[end] = end - 1, text[end - 1]
+        self._commit(last, done, {len(text)}, ids)
         return ids
 
-    def _commit(self, last: dict, done: int, boundary: int, ids: list[int]) -> tuple[int, tuple[int, str]]:
-        pieces, place = [], boundary
+    def _commit(self, last: dict, done: int, live: set[int], ids: list[int]) -> int:
+        """Add the ids up to the place where the paths from all ``live`` places meet; returns that place."""
+        while len(live) > 1:
+            live.add(last[place := max(live)][0])
+            live.remove(place)
+        boundary = place = live.pop()
+        pieces = []
         while place > done:
             place, piece = last[place]
             pieces.append(piece)
         for piece in reversed(pieces):
             known = self.ids.get(piece)
             ids.extend([known] if known is not None else [self.byte_ids[byte] for byte in piece.encode()])
-        return boundary, last[boundary]
+        return boundary
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit numbers."""
