@@ -48,6 +48,17 @@ def resolve_dots(url: Column) -> Column:
     return F.when(path.rlike(r"/\.\.?(/|\z)"), F.concat(site, plain, rest)).otherwise(url)
 
 
+def page_address(url: Column) -> Column:
+    """One spelling for all urls that ask a server for the same page.
+
+    The host is in lower case, the steps ``.`` and ``..`` are carried out and what follows ``#`` is gone.  Text without ``://`` stays as it is.
+    """
+    plain = resolve_dots(F.regexp_replace(url, r"(?s)#.*$", ""))
+    site, rest = F.regexp_extract(plain, r"(?s)^(.*?://[^/?]*)", 1), F.regexp_extract(plain, r"(?s)^.*?://[^/?]*(.*)$", 1)
+    lowered = F.when(site.rlike("[A-Z]"), F.translate(site, string.ascii_uppercase, string.ascii_lowercase)).otherwise(site)
+    return F.when(site == "", url).otherwise(F.concat(lowered, rest))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """``url, target`` of each page's canonical link and page-level redirect.
 
@@ -72,8 +83,8 @@ def alias_links(pages: DataFrame) -> DataFrame:
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``url, rule, rule_verdict`` of each distinct url that a rule covers.
 
-    A rule covers its host and every subdomain when the url's path, without ``.``
-    and ``..``, starts with the rule's path.  The longest rule wins; between equally long ones, an
+    A rule covers its host and every subdomain when the url's path, as it stands, starts with the
+    rule's path.  The longest rule wins; between equally long ones, an
     allowing rule, then the first in text order.
     """
     labels = F.split(url_host(F.col("url")), r"\.")
@@ -81,7 +92,7 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
                            lambda i: F.array_join(F.slice("labels", i, F.size("labels")), "."))
     hosts = (
         urls.select("url").where(F.col("url").contains("://"))
-        .select("url", url_path(resolve_dots(F.col("url"))).alias("url_path"), labels.alias("labels"))
+        .select("url", url_path(F.col("url")).alias("url_path"), labels.alias("labels"))
         .select("url", "url_path", F.explode(suffixes).alias("host"))
     )
     rule = F.concat("host", "path")
@@ -109,7 +120,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
     ``pages`` has ``page_id, url, html``; ``rules`` has ``host, path, verdict``
     with the verdicts ``allow`` and ``block``; ``redirects`` (``url, target``)
-    adds redirects known from elsewhere, such as a crawler's log.  Returns
+    adds redirects known from elsewhere, such as a crawler's log.  Other spellings
+    of a page's address are aliases too (see ``page_address``).  Returns
     ``page_id, host, path, rule, verdict, decided_by`` for each row of
     ``pages``; ``decided_by`` is ``rule``, ``alias`` or ``default``.  A page that
     neither covers is allowed, as is one without a url.
@@ -118,11 +130,14 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     if redirects is not None:
         links = links.unionByName(redirects.select("url", "target"))
     # Two spellings of one address are one node.
-    links = stage_table(links.select(resolve_dots(F.col("url")).alias("url"), resolve_dots(F.col("target")).alias("target")), "alias-links")
-    addresses = pages.select("page_id", "url")
+    links = stage_table(links.select(page_address(F.col("url")).alias("url"), page_address(F.col("target")).alias("target")), "alias-links")
+    addresses = pages.select("page_id", "url", page_address(F.col("url")).alias("address"))
+    respelled = addresses.where("url != address").select(F.col("address").alias("url")).distinct()
     judged = (
-        addresses.join(match_rules(addresses.distinct(), rules), "url", "left").withColumn("address", resolve_dots(F.col("url")))
+        addresses.join(match_rules(addresses.select("url").distinct(), rules), "url", "left")
         .join(alias_verdicts(links, rules).withColumnRenamed("url", "address"), "address", "left")
+        .join(match_rules(respelled, rules).select(F.col("url").alias("address"), F.col("rule_verdict").alias("address_verdict")), "address", "left")
+        .withColumn("alias_verdict", F.coalesce("alias_verdict", F.when(F.col("url") != F.col("address"), F.col("address_verdict"))))
     )
     return judged.select(
         "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "rule",
