@@ -19,14 +19,14 @@ from tradeflows.llm.licenses import scan_licenses, template_table
 from tradeflows.llm.personal_data import find_personal_data, find_spans, luhn, mod97
 from tradeflows.llm.quality import keep_good_texts, learn_quality
 from tradeflows.llm.similar_sets import drop_similar, similar_documents
-from tradeflows.llm.url_filter import RULE_SCHEMA, filter_urls, resolve_dots
+from tradeflows.llm.url_filter import RULE_SCHEMA, filter_urls, page_address
 
 # 'digest', 'key' and 'n_points' are names that the operators use themselves.
-DOC_SCHEMA = "doc_id long, text string, digest int, key string, n_points string"
+DOC_SCHEMA = "doc_id long, text string, digest int, key string, n_points string, `meta.size` int"
 
 
 def documents(spark, texts):
-    return spark.createDataFrame([(k, text, k, "x", None) for k, text in enumerate(texts)], DOC_SCHEMA)
+    return spark.createDataFrame([(k, text, k, "x", None, 1) for k, text in enumerate(texts)], DOC_SCHEMA)
 
 
 def sentences(seed, count, words=30, vocabulary=400):
@@ -148,17 +148,25 @@ def test_url_rules_and_aliases(spark):
     assert (found[4].host, found[4].path, found[4].rule) == ("", "", None)
 
 
-def test_url_rules_follow_resolved_paths(spark):
-    paths = {"/en/../de/x": "/de/x", "/a/b/..": "/a/", "/a/./b/.": "/a/b/", "/../../x?q=/../y": "/x?q=/../y", "/a..b/...": "/a..b/...", "": "", "/": "/"}
-    urls = spark.createDataFrame([(f"http://a.test{path}",) for path in paths], "url string")
-    found = {row.url: row.plain for row in urls.select("url", resolve_dots(F.col("url")).alias("plain")).collect()}
-    assert found == {f"http://a.test{path}": f"http://a.test{plain}" for path, plain in paths.items()}
+def test_addresses_have_one_spelling(spark):
+    paths = {"/en/../de/x": "/de/x", "/a/b/..": "/a/", "/a/./b/.": "/a/b/", "/../../x?q=/../y": "/x?q=/../y", "/a..b/...": "/a..b/...",
+             "": "", "/": "/", "?Q": "?Q", "/a#b?/../c": "/a"}
+    same = {f"http://A.test{path}": f"http://a.test{plain}" for path, plain in paths.items()} | {"a.Test/../x": "a.Test/../x", "": ""}
+    urls = spark.createDataFrame([(url,) for url in same], "url string")
+    assert {row.url: row.address for row in urls.select("url", page_address(F.col("url")).alias("address")).collect()} == same
+
+
+def test_url_rules_take_paths_as_they_stand_and_other_spellings_as_aliases(spark):
     pages = [(1, "http://a.test/en/x", '<link rel=canonical href="../de/x">'), (2, "http://a.test/en/../de/y", None),
-             (3, "http://a.test/de/../en/z", None), (4, "http://a.test/q/../r", '<link rel=canonical href="/de/r">')]
+             (3, "http://a.test/de/../en/z", None), (4, "http://a.test/q/../r", '<link rel=canonical href="/de/r">'),
+             (5, "http://c.test/1", '<link rel=canonical href="http://B.test/y#top">'), (6, "http://b.test/y", '<link rel=canonical href="http://A.TEST/de/">'),
+             (7, "http://a.test/en/../r", None), (8, "http://a.test/en/../r", None), (9, None, None), (10, "http://a.test/en/w", None)]
     rules = spark.createDataFrame([("a.test", "/de/", "block")], RULE_SCHEMA)
     judged = filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
-    assert {row.page_id: (row.verdict, row.decided_by) for row in judged} == {
-        1: ("block", "alias"), 2: ("block", "rule"), 3: ("allow", "default"), 4: ("block", "alias")}
+    assert {row.page_id: (row.verdict, row.decided_by, row.rule) for row in judged} == {
+        1: ("block", "alias", None), 2: ("block", "alias", None), 3: ("block", "rule", "a.test/de/"), 4: ("block", "alias", None),
+        5: ("block", "alias", None), 6: ("block", "alias", None), 7: ("block", "alias", None), 8: ("block", "alias", None),
+        9: ("allow", "default", None), 10: ("allow", "default", None)}
 
 
 def test_personal_data_spans():

@@ -279,4 +279,4 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with the first document of each group of similar ones (see ``similar_documents``)."""
     gone = similar_documents(docs, words, percent).where("doc_id != component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
