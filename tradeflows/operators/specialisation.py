@@ -60,3 +60,36 @@ def country_fitness(advantage: DataFrame, rounds: int = 20) -> DataFrame:
 
     return advantage.select("year", "exporter", "product", "rca").groupBy("year").applyInPandas(
         refine, "year long, exporter long, competitive_products long, fitness double")
+
+
+def export_opportunities(advantage: DataFrame, most: int = 10) -> DataFrame:
+    """``year, exporter, rank, product, density``: products that lie closest to what a country exports competitively.
+
+    Two products are close when the countries competitive in one are so in the other too.  A
+    product's density is the share of its closeness to all products that falls on
+    those the country is competitive in.  Candidates are all products of the year in which it
+    isn't; the ``most`` densest ones above 0 are returned, the lower code first among equals.
+    A task holds one year's pairs of country and product and compares products in blocks.
+    """
+    def suggest(pairs: pd.DataFrame) -> pd.DataFrame:
+        exporters, exporter = np.unique(pairs["exporter"], return_inverse=True)
+        products, product = np.unique(pairs["product"], return_inverse=True)
+        strong = np.zeros((len(exporters), len(products)))
+        strong[exporter, product] = pairs["rca"] >= COMPETITIVE
+        spread = strong.sum(0)
+        density = np.zeros_like(strong)
+        for first in range(0, len(products), 512):
+            block = np.arange(first, min(first + 512, len(products)))
+            close = strong.T @ strong[:, block] / np.maximum(np.maximum.outer(spread, spread[block]), 1)
+            close[block, block - first] = 0
+            total = close.sum(0)
+            density[:, block] = np.divide(strong @ close, total, out=np.zeros((len(exporters), len(block))), where=total > 0)
+        density = np.where(strong > 0, 0, density.round(9))
+        order = np.argsort(-density, axis=1, kind="stable")[:, :most]
+        found = np.take_along_axis(density, order, 1)
+        row, place = np.nonzero(found > 0)
+        return pd.DataFrame({"year": pairs["year"].iloc[0], "exporter": exporters[row], "rank": place + 1,
+                             "product": products[order[row, place]], "density": found[row, place]})
+
+    return advantage.select("year", "exporter", "product", "rca").groupBy("year").applyInPandas(
+        suggest, "year long, exporter long, rank int, product string, density double")

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeflows.operators import clean as C
 from tradeflows.operators import enrich as E
+from tradeflows.operators import exchange as T
 from tradeflows.operators import profile as P
 from tradeflows.operators import sampling as S
 from tradeflows.operators import specialisation as X
 from tradeflows.operators import summary as M
+from tradeflows.operators.quantities import repair_quantities as repair_flow_quantities
 from tradeflows.plans import batch as B
 from tradeflows.plans.options import RunOptions
 from tradeflows.plans.options import validate_run_options as validate_options_table
@@ -233,6 +235,26 @@ def country_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.country_fitness(X.comparative_advantage(_release(spark, data_dir).clean()))
 
 
+def export_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products per exporter and year that lie closest to what it exports competitively."""
+    return X.export_opportunities(X.comparative_advantage(_release(spark, data_dir).clean()))
+
+
+def expected_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade of each pair of countries per year, beside what their totals alone would suggest."""
+    return T.expected_trade(_release(spark, data_dir).clean())
+
+
+def export_growth_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exporter's trade won, lost and continued from the year before."""
+    return T.export_growth_margins(_release(spark, data_dir).clean())
+
+
+def repair_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows with quantities in the wrong unit corrected and missing ones estimated."""
+    return repair_flow_quantities(_release(spark, data_dir).union())
+
+
 # --- sampling -------------------------------------------------------------------
 
 def sample_plan(spark: SparkSession, data_dir: str) -> DataFrame:

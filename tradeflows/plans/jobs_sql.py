@@ -394,6 +394,43 @@ WRITE_SUMMARY_SQL = "SELECT position AS line_no, country, exporter_total, produc
 
 
 # Job name -> the SQL stating its result.
+_PADDED = "CASE WHEN regexp_full_match(k, '[0-9]+') AND length(k) < 6 THEN lpad(k, 6, '0') ELSE k END"
+
+REPAIR_QUANTITIES_SQL = _with(STATUS_CTE + f""",
+ratios AS (
+  SELECT *, {_PADDED} AS product, CASE WHEN v > 0 AND q > 0 AND k IS NOT NULL THEN ln(v / q) END AS x FROM unioned
+),
+usual AS (SELECT product, median(x) AS m FROM ratios WHERE x IS NOT NULL GROUP BY product),
+spreads AS (SELECT product, any_value(m) AS m, median(abs(x - m)) AS s FROM ratios JOIN usual USING (product) WHERE x IS NOT NULL GROUP BY product),
+judged AS (
+  SELECT r.*, m, 5 * s + 1e-9 AS room,
+         x IS NOT NULL AND abs(x - m) > 5 * s + 1e-9 AS odd
+  FROM ratios r LEFT JOIN spreads USING (product)
+)""", """
+SELECT file_name, line_no, t, i, j, k, v,
+       CASE WHEN odd AND abs(ln(v / (q * 1000)) - m) <= room THEN q * 1000
+            WHEN odd AND abs(ln(v / (q / 1000)) - m) <= room THEN q / 1000
+            WHEN q IS NULL AND v > 0 AND m IS NOT NULL THEN v / exp(m) ELSE q END AS q,
+       CASE WHEN odd AND least(abs(ln(v / (q * 1000)) - m), abs(ln(v / (q / 1000)) - m)) <= room THEN 'corrected'
+            WHEN q IS NOT NULL THEN 'kept'
+            WHEN v > 0 AND m IS NOT NULL THEN 'estimated' ELSE 'missing' END AS q_status
+FROM judged""")
+
+EXPORT_GROWTH_MARGINS_SQL = _with(STATUS_CTE + f""",
+lanes AS (SELECT t, i, j, {_PADDED} AS product, sum(v) AS value FROM clean WHERE v > 0 AND k IS NOT NULL GROUP BY ALL),
+years AS (SELECT DISTINCT t FROM lanes WHERE t - 1 IN (SELECT t FROM lanes)),
+now AS (SELECT * FROM lanes WHERE t IN (SELECT t FROM years)),
+past AS (SELECT t + 1 AS t, i, j, product, value FROM lanes WHERE t + 1 IN (SELECT t FROM years)),
+both_years AS (
+  SELECT coalesce(n.t, p.t) AS t, coalesce(n.i, p.i) AS i, n.value AS now, p.value AS before
+  FROM now n FULL JOIN past p ON n.t = p.t AND n.i = p.i AND n.j = p.j AND n.product = p.product
+)""", """
+SELECT t AS year, i AS exporter,
+       coalesce(sum(now) FILTER (before IS NULL), 0.0) AS won, coalesce(sum(before) FILTER (now IS NULL), 0.0) AS lost,
+       coalesce(sum(before) FILTER (now IS NOT NULL), 0.0) AS continued_before,
+       coalesce(sum(now) FILTER (before IS NOT NULL), 0.0) AS continued_now
+FROM both_years GROUP BY t, i""")
+
 ORACLE_SQL = {
     "catalog_files": CATALOG_FILES_SQL,
     "scan_flows": SCAN_FLOWS_SQL,
@@ -404,6 +441,8 @@ ORACLE_SQL = {
     "union_flows": UNION_FLOWS_SQL,
     "fill_measures": FILL_MEASURES_SQL,
     "cast_keys": CAST_KEYS_SQL,
+    "repair_quantities": REPAIR_QUANTITIES_SQL,
+    "export_growth_margins": EXPORT_GROWTH_MARGINS_SQL,
     "load_countries": LOAD_COUNTRIES_SQL,
     "load_products": LOAD_PRODUCTS_SQL,
     "read_table": READ_TABLE_SQL,

@@ -115,6 +115,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path`` on the cluster file system."""
+    _, target, fs = _hadoop_path(spark, path)
+    return fs.exists(target)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> str:
     """Publish ``text`` as the single file ``path`` on the cluster file system.
 
