@@ -22,6 +22,7 @@ from tradeflows.plans import batch as B
 from tradeflows.plans.options import RunOptions
 from tradeflows.plans.options import validate_run_options as validate_options_table
 from tradeflows.plans.release import Release, read_tables
+from tradeflows.plans.submissions import run_submitted_jobs as run_all_submitted
 from tradeflows.runtime import output_root, under
 from tradeflows.schema import DEFAULT_FRACTION, ENRICHED_COLUMNS, ENRICHED_SCHEMA, ROW_ID, SAMPLE_HASH_COLUMNS
 from tradeflows.sinks import files as W
@@ -325,6 +326,13 @@ def validate_run_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_options_table(requests)
 
 
+def run_submitted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every submitted option set run on its own folder, and how each run ended."""
+    requests = read_tables(spark, data_dir, ("run_requests",))["run_requests"]
+    return run_all_submitted(requests, lambda folder: Release.from_tables(spark, data_dir, folder),
+                             under(output_root(spark), "run_submitted_jobs"), SAMPLE_SEED)
+
+
 def _run(spark: SparkSession, data_dir: str, output_file: str, use_sample: bool, job: str):
     # Each named job has its own output folder, so none replaces what another returned.
     r = _release(spark, data_dir)

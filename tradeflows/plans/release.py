@@ -49,6 +49,10 @@ def _snapshot(spark: SparkSession, data_dir: str, names) -> tuple:
 _OPENED: dict = {}
 
 
+class NoAcceptedFile(ValueError):
+    """Every flow file of the release was rejected, or there is none."""
+
+
 @dataclass
 class Release:
     listing: DataFrame
@@ -118,7 +122,7 @@ class Release:
         """Fail when no flow file is accepted."""
         def check():
             if self.status().where(F.col("accepted")).limit(1).count() == 0:
-                raise ValueError("no flow file was accepted")
+                raise NoAcceptedFile("no flow file was accepted")
             return True
         self._once("accepted", check)
 

@@ -18,6 +18,10 @@ from tradeflows.schema import (
 )
 
 
+class MissingLookup(ValueError):
+    """The input folder has no country or no product lookup."""
+
+
 def input_folder(listing: DataFrame) -> str:
     """The folder a recursive listing was taken of: the paths' common folder."""
     row = listing.agg(F.min("path").alias("lo"), F.max("path").alias("hi")).first()
@@ -77,5 +81,5 @@ def require_lookups(catalog: DataFrame) -> dict[str, str]:
     found = {r["role"]: r["path"] for r in rows}
     for role in (ROLE_COUNTRIES, ROLE_PRODUCTS):
         if role not in found:
-            raise ValueError(f"no {role} lookup file in the input folder")
+            raise MissingLookup(f"no {role} lookup file in the input folder")
     return found
