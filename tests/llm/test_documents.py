@@ -93,7 +93,7 @@ def test_similar_documents_equal_brute_force(spark, words, percent):
     rows = similar_documents(documents(spark, texts), words, percent).collect()
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in rows} == {k: (len(sets[k]), want[k]) for k in want}
     kept = drop_similar(documents(spark, texts), words, percent)
-    assert kept.columns == DOC_SCHEMA.replace(",", "").split()[::2]
+    assert kept.columns == DOC_SCHEMA.replace(",", "").replace("`", "").split()[::2]
     assert {row.doc_id for row in kept.collect()} == set(want.values())
 
 
