@@ -10,11 +10,15 @@ Candidates are compared exactly.  Of a bucket of sets that agree in a segment,
 each is first compared with the smallest document only; near copies are connected
 after that, and only pairs that are still apart are compared as well.  Pairs whose
 sizes or sketches show that they differ too much are never compared.
+
+A bucket may hold a large part of all documents.  Those that a sample shows to be
+crowded are dealt into parts before they are grouped, and pairs within a large
+bucket are looked for in blocks of bounded size, so no task gets a bucket whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from hashlib import blake2b
@@ -38,6 +42,9 @@ TABLE = byte_table(WHITE_SPACE)
 # documents costs as much as shuffling this many index rows.
 NEIGHBOURS, SHARED, COMPARISON_ROWS = 2, 0.3, 100
 
+# Parts of a crowded bucket, and about how many documents of a bucket are paired at once.
+PARTS, BLOCK = 100, 2_000
+
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text.
@@ -111,14 +118,19 @@ def size_band(band: int, percent: int) -> tuple[int, int, int]:
     return low, high, (100 - percent) * (high + high * 100 // percent) // (100 + percent)
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` stand in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def index_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """Keys under which a set is indexed; similar, different sets have one in common.
 
     ``common`` (sorted) are shingles that many documents share.
     """
-    rare = np.ones(len(shingles), bool)
-    if len(common):
-        rare = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles
+    rare = ~among(shingles, common)
     band = 0
     while size_band(band, percent)[1] < len(shingles):
         band += 1
@@ -168,32 +180,39 @@ def _set_batches(batches, words: int):
                                    *map(pa.array, sketches.T.copy())], ["doc_id", "digest", "n_points", *SKETCH])
 
 
-def _key_batches(batches, words: int, percent: int, common: np.ndarray):
+def _key_batches(batches, words: int, percent: int, common: np.ndarray, crowded: np.ndarray):
     for batch in batches:
         texts, doc_ids = batch.column("text"), batch.column("doc_id")
         for first, part in slices(texts.cast(pa.string()).fill_null("")):
             keys = [index_keys(found, common, percent) for found in shingle_sets(part, words)]
             places = np.repeat(np.arange(first, first + len(part)), [len(found) for found in keys])
-            yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), doc_ids.take(pa.array(places))], ["key", "doc_id"])
+            keys, owners = np.concatenate(keys), doc_ids.take(pa.array(places))
+            parts = np.zeros(len(keys), np.int8)
+            split = among(keys, crowded)
+            parts[split] = mix(owners.to_numpy()[split].astype(np.uint64)) % np.uint64(PARTS) + np.uint64(1)
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(parts), owners], ["key", "part", "doc_id"])
 
 
-def common_shingles(docs: DataFrame, words: int, sample: int = 5_000, most: int = 100_000) -> np.ndarray:
-    """Shingles that stand in at least one of 500 documents, as far as a sample of about ``sample`` documents shows.
+def sample_documents(docs: DataFrame, size: int = 5_000) -> DataFrame:
+    """About ``size`` documents, the same ones each time, that show which shingles and buckets are frequent.
 
-    They only steer the index: a subset made up of them alone is no sign of
-    similar texts.  Any choice gives the same links.
+    They only steer how the work is divided: any choice gives the same links.
     """
-    rate = min(1.0, sample / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < rate * (1 << 30))
+    rate = min(1.0, size / max(1, docs.count()))
+    return stage_table(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < rate * (1 << 30)), "sampled-texts")
+
 
+def frequent_hashes(sample: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarray]], fewest: int = 10,
+                    most: int = 100_000) -> np.ndarray:
+    """Those of the distinct ``hashes`` of each sampled text that at least ``fewest`` texts have, sorted."""
     def explode(batches):
         for batch in batches:
-            for found in shingle_sets(batch.column("text"), words):
-                yield pa.record_batch([pa.array(found.view(np.int64))], ["shingle"])
+            for found in hashes(batch.column("text")):
+                yield pa.record_batch([pa.array(found.view(np.int64))], ["hash"])
 
-    counts = chosen.select("text").mapInArrow(explode, "shingle long").groupBy("shingle").count()
-    found = counts.where(F.col("count") >= max(3, sample // 500)).orderBy(F.desc("count"), "shingle").limit(most).collect()
-    return np.sort(np.array([row["shingle"] for row in found], np.int64).view(np.uint64))
+    counts = sample.select("text").mapInArrow(explode, "hash long").groupBy("hash").count()
+    found = counts.where(F.col("count") >= fewest).orderBy(F.desc("count"), "hash").limit(most).collect()
+    return np.sort(np.array([row["hash"] for row in found], np.int64).view(np.uint64))
 
 
 def may_be_similar(left: str, right: str, percent: int):
@@ -222,6 +241,29 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) ->
     return stage_table(compared.where(F.col("sizes.shared") * 100 >= F.col("sizes.united") * percent).select("a", "b"), "links")
 
 
+def pairs_apart(placed: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a, b`` of one bucket and different components that may be similar.
+
+    ``placed`` has ``key, b, component`` and the features of each document, ``sizes`` the
+    ``key, count`` of each bucket with more than ``BLOCK`` documents.  Such a bucket is dealt into
+    blocks, and each two blocks meet under a key of their own.
+    """
+    def pairs(left: DataFrame, right: DataFrame, on: list[str], apart: str) -> DataFrame:
+        return (
+            left.alias("x").join(right.alias("y"), on).where(F.expr(apart) & may_be_similar("x", "y", percent))
+            .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b"))
+        )
+
+    sizes = small_side(sizes)
+    usual = placed.join(sizes, "key", "left_anti")
+    blocks = placed.join(sizes, "key").withColumn("blocks", F.ceil(F.col("count") / BLOCK))
+    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("b"), "blocks"))
+    first = blocks.withColumn("i", F.col("block")).withColumn("j", F.explode(F.sequence("block", F.col("blocks") - 1)))
+    second = blocks.withColumn("j", F.col("block")).withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), "block")))
+    return pairs(usual, usual, ["key"], "x.component < y.component").union(
+        pairs(first, second, ["key", "i", "j"], "x.component != y.component")).distinct()
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of each row of ``docs``.
 
@@ -242,13 +284,24 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     crowds = frequent_groups(known, 100).select("digest", "keep_id")
     spare = known.join(F.broadcast(crowds), "digest").where("doc_id != keep_id").select("doc_id")
     indexed = docs.where("doc_id is not null").join(small_side(spare.distinct()), "doc_id", "left_anti")
-    make_keys = partial(_key_batches, words=words, percent=percent, common=common_shingles(docs, words))
-    keys = indexed.mapInArrow(make_keys, "key long, doc_id long")
-    bucket = Window.partitionBy("key")
-    shared = keys.select("key", "doc_id", F.min("doc_id").over(bucket).alias("low"), F.max("doc_id").over(bucket).alias("high"))
-    shared = stage_table(shared.where("low < high").select("key", "doc_id"), "shared-keys")
-    members = shared.join(copies, "doc_id").select("key", F.col("keep_id").alias("b")).distinct()
-    members = stage_table(members.select("key", "b", F.min("b").over(bucket).alias("a")).where("a < b"), "buckets")
+    sample = sample_documents(docs)
+    common = frequent_hashes(sample, partial(shingle_sets, words=words))
+
+    def bucket_keys(texts: pa.Array) -> Iterator[np.ndarray]:
+        return (index_keys(found, common, percent) for found in shingle_sets(texts, words))
+
+    crowded = frequent_hashes(sample.join(small_side(spare), "doc_id", "left_anti"), bucket_keys)
+    make_keys = partial(_key_batches, words=words, percent=percent, common=common, crowded=crowded)
+    keys = indexed.mapInArrow(make_keys, "key long, part byte, doc_id long")
+    bucket = Window.partitionBy("key", "part")
+    shared = keys.select("*", F.min("doc_id").over(bucket).alias("low"), F.max("doc_id").over(bucket).alias("high"))
+    shared = stage_table(shared.where("low < high or part > 0").select("key", "part", "doc_id"), "shared-keys")
+    # Crowded buckets are as few as the keys sent to the tasks, so their first documents can be broadcast.
+    firsts = shared.where("part > 0").join(copies, "doc_id").groupBy("key").agg(F.min("keep_id").alias("first"))
+    members = shared.join(copies, "doc_id").select("key", "part", F.col("keep_id").alias("b")).distinct()
+    members = members.withColumn("low", F.min("b").over(bucket)).join(F.broadcast(firsts), "key", "left")
+    members = members.select("key", "b", F.coalesce("first", "low").alias("a")).where("a < b")
+    members = stage_table(members, "buckets")
 
     features = known.select("doc_id", "n_points", *SKETCH)
     possible = (
@@ -262,11 +315,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         members.join(found, F.col("b") == F.col("node"), "left").join(features, F.col("b") == F.col("doc_id"))
         .select("key", "b", F.coalesce("component", "b").alias("component"), "n_points", *SKETCH)
     )
-    apart = (
-        placed.alias("x").join(placed.alias("y"), "key")
-        .where((F.col("x.component") < F.col("y.component")) & may_be_similar("x", "y", percent))
-        .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
-    )
+    sizes = stage_table(members.groupBy("key").count().where(F.col("count") > BLOCK), "large-buckets")
+    apart = pairs_apart(placed, sizes, percent)
     more = linked_pairs(apart, docs, words, percent)
     if not more.isEmpty():
         found = connected_components(found.union(more))
