@@ -11,6 +11,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tradeflows.llm import contamination, similar_sets
 from tradeflows.llm.components import connected_components
 from tradeflows.llm.contamination import best_match, drop_contaminated, find_contamination
 from tradeflows.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -73,6 +74,18 @@ def test_exact_duplicates_keep_the_longest_original(spark):
     assert exact_duplicates(documents(spark, []).where("doc_id < 0")).count() == 0
 
 
+def similar_by_all_pairs(texts, words, percent):
+    """Number of shingles and smallest linked document of each text."""
+    sets = []
+    for text in texts:
+        found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        sets.append({tuple(found[k:k + words]) for k in range(max(1, len(found) - words + 1))} if found else set())
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2)
+             if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    first = smallest_reachable(range(len(texts)), links)
+    return {k: (len(sets[k]), first[k]) for k in first}
+
+
 @pytest.mark.parametrize("words,percent", [(4, 85), (2, 60)])
 def test_similar_documents_equal_brute_force(spark, words, percent):
     draw, texts = random.Random(words), [None, "", " \n", "one", "ONE", "one two", "two one", "x" * 500]
@@ -83,18 +96,36 @@ def test_similar_documents_equal_brute_force(spark, words, percent):
             for _ in range(draw.randrange(4)):
                 changed[draw.randrange(len(changed))] = f"w{draw.randrange(400)}"
             texts.append(" ".join(changed).upper() if draw.random() < 0.3 else "  ".join(changed))
-    sets = []
-    for text in texts:
-        found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        sets.append({tuple(found[k:k + words]) for k in range(max(1, len(found) - words + 1))} if found else set())
-    links = [(a, b) for a, b in combinations(range(len(texts)), 2)
-             if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
-    want = smallest_reachable(range(len(texts)), links)
+    want = similar_by_all_pairs(texts, words, percent)
     rows = similar_documents(documents(spark, texts), words, percent).collect()
-    assert {row.doc_id: (row.n_shingles, row.component_id) for row in rows} == {k: (len(sets[k]), want[k]) for k in want}
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in rows} == want
     kept = drop_similar(documents(spark, texts), words, percent)
     assert kept.columns == DOC_SCHEMA.replace(",", "").replace("`", "").split()[::2]
-    assert {row.doc_id for row in kept.collect()} == set(want.values())
+    assert {row.doc_id for row in kept.collect()} == {first for _, first in want.values()}
+
+
+def test_similar_documents_in_crowded_buckets_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "BLOCK", 7)
+    draw, texts = random.Random(12), []
+    for shared in sentences(13, 2, 160):
+        for _ in range(60):
+            # One long passage in all texts, and an own part that leaves most pairs just short of the limit.
+            own = sentences(draw.randrange(25), 1, draw.randrange(20, 34))[0].split()
+            own[draw.randrange(len(own))] = f"w{draw.randrange(400)}"
+            texts.append(f"{shared} {' '.join(own)}")
+    want = similar_by_all_pairs(texts, 5, 80)
+    assert 10 < len({first for _, first in want.values()}) < 110
+    rows = similar_documents(documents(spark, texts), 5, 80).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in rows} == want
+
+
+def test_pairs_of_large_buckets_are_whole(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "BLOCK", 4)
+    placed = [(key, b, b // 3, 9, *[0] * 8) for key, size in ((1, 30), (2, 5), (3, 3)) for b in range(100 * key, 100 * key + size)]
+    table = spark.createDataFrame(placed, "key long, b long, component long, n_points long, " + ", ".join(f"{c} long" for c in similar_sets.SKETCH))
+    sizes = table.groupBy("key").count().where("count > 4")
+    found = [tuple(row) for row in similar_sets.pairs_apart(table, sizes, 80).collect()]
+    assert sorted(found) == sorted((x[1], y[1]) for x, y in combinations(placed, 2) if x[0] == y[0] and x[2] != y[2])
 
 
 def edit_distance_to_part(pattern, text):
@@ -128,6 +159,34 @@ def test_contamination_finds_changed_passages_only(spark):
     assert find_contamination(documents(spark, texts), items.where("item_id > 9")).count() == 0
 
 
+def test_contamination_in_blocks_equals_all_items_against_all_texts(spark, monkeypatch):
+    draw, passages = random.Random(21), [text.split() for text in sentences(22, 12, 18, 60)]
+    texts = [None, "", "w1"]
+    for _ in range(40):
+        words = sentences(draw.randrange(99), 1, 15, 60)[0].split()
+        for passage in draw.sample(passages, 2):
+            copy = list(passage)
+            for _ in range(draw.randrange(6)):
+                at = draw.randrange(len(copy))
+                copy[at:at + draw.randrange(2)] = [f"w{draw.randrange(60)}"] * draw.randrange(2)
+            words += copy
+        texts.append(" ".join(words))
+    items = {k: passage[:draw.choice((4, 11, 18))] for k, passage in enumerate(passages)}
+    want = set()
+    for doc_id, text in enumerate(texts):
+        for item_id, item in items.items():
+            distance, _ = edit_distance_to_part(item, (text or "").split())
+            if distance <= int(0.2 * len(item)):
+                want.add((doc_id, item_id, distance))
+    table = spark.createDataFrame([(k, " ".join(item)) for k, item in items.items()], "item_id long, text string")
+    for size in (contamination.BLOCK_BYTES, 700):
+        monkeypatch.setattr(contamination, "BLOCK_BYTES", size)
+        found = find_contamination(documents(spark, texts), table).collect()
+        assert sorted((row.doc_id, row.item_id, row.distance) for row in found) == sorted(want) and len(want) > 40
+        kept = drop_contaminated(documents(spark, texts), table)
+        assert {row.doc_id for row in kept.collect()} == set(range(len(texts))) - {row[0] for row in want}
+
+
 def test_url_rules_and_aliases(spark):
     pages = [
         (1, "http://a.test/x", '<link href="http://Sub.Bad.test/de" rel="canonical">'),

@@ -9,16 +9,22 @@ hit is the edit distance computed, with Myers' bit-parallel method.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflows.llm.words import byte_table, hash_shingles, hash_words, slices
+from tradeflows.runtime import stage_table
 
 # Words are compared without case and punctuation.
 TABLE = byte_table("\t\n\x0b\f\r !\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
+# Benchmark text held by a task at once, and what an item counts beside its text.
+BLOCK_BYTES, ITEM_BYTES = 16 << 20, 100
 MATCH_TYPE = "array<struct<item_id:long,distance:int,end_word:int>>"
 
 
@@ -91,16 +97,8 @@ class ItemIndex:
         return {text: list(items.values()) for text, items in found.items()}
 
 
-def benchmark_matches(items: DataFrame, error_rate: float = 0.2):
-    """A function of a text column giving the items that occur in each text.
-
-    ``items`` has ``item_id, text``.  A benchmark is a published test set, so it is
-    read whole and sent to every task; items without a word match nothing.  An item
-    occurs if at most ``error_rate`` of its words, rounded down, differ.  Null
-    texts have no match.
-    """
-    rows = sorted((row["item_id"], row["text"]) for row in
-                  items.select("item_id", "text").where("item_id is not null and text is not null").distinct().collect())
+def _matches(rows: list[tuple[int, str]], error_rate: float):
+    """A function of a text column giving the items ``rows`` that occur in each text."""
     index = ItemIndex(rows, error_rate)
 
     @F.arrow_udf(MATCH_TYPE)
@@ -115,16 +113,42 @@ def benchmark_matches(items: DataFrame, error_rate: float = 0.2):
     return matches
 
 
+def benchmark_blocks(items: DataFrame, error_rate: float) -> Iterator[Callable[[str], Column]]:
+    """Functions of a text column that together find all ``items``, each holding about ``BLOCK_BYTES`` of their text.
+
+    Only one block at a time is read and sent to the tasks.
+    """
+    items = items.select("item_id", "text").where("item_id is not null and text is not null").distinct()
+    stored = items.agg(F.coalesce(F.sum(F.octet_length("text") + ITEM_BYTES), F.lit(0))).first()[0]
+    blocks = max(1, ceil(stored / BLOCK_BYTES))
+    for block in range(blocks):
+        chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
+        yield _matches(sorted((row["item_id"], row["text"]) for row in chosen.collect()), error_rate)
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, error_rate: float = 0.2) -> DataFrame:
     """``doc_id, item_id, distance, end_word`` of each benchmark item in each document.
 
-    ``distance`` counts the word edits between the item and the passage,
-    ``end_word`` the document's words up to the end of the passage.
+    ``items`` has ``item_id, text``.  An item occurs if at most ``error_rate`` of its
+    words, rounded down, differ; one of a few words therefore has to occur
+    unchanged, and one of a single word is found in every text with that word.  Items without
+    a word match nothing, nor do null and empty texts.  ``distance`` counts the word
+    edits between the item and the passage, ``end_word`` the document's words up to the end
+    of the passage.
+
+    Most benchmarks fit into one block and take one pass over the documents; a larger
+    one takes a pass for each block.
     """
-    found = F.explode(benchmark_matches(items, error_rate)("text")).alias("match")
-    return docs.select("doc_id", found).select("doc_id", "match.*")
+    parts: list[DataFrame] = []
+    for matches in benchmark_blocks(items, error_rate):
+        parts[-1:] = [stage_table(part, "matches") for part in parts[-1:]]
+        parts.append(docs.select("doc_id", F.explode(matches("text")).alias("match")).select("doc_id", "match.*"))
+    return reduce(DataFrame.union, parts)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.2) -> DataFrame:
-    """Rows of ``docs`` in whose text no benchmark item occurs."""
-    return docs.where(F.size(benchmark_matches(items, error_rate)("text")) == 0)
+    """Rows of ``docs`` in whose text no benchmark item occurs (see ``find_contamination``)."""
+    kept = None
+    for matches in benchmark_blocks(items, error_rate):
+        kept = (docs if kept is None else stage_table(kept, "clean-texts")).where(F.size(matches("text")) == 0)
+    return kept
