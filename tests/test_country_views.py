@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradeflows.operators import quantities
-from tradeflows.operators.exchange import expected_trade
+from tradeflows.operators.exchange import expected_trade, top_trade_lanes
 from tradeflows.operators.quantities import exact_medians, repair_quantities
 from tradeflows.operators.specialisation import export_opportunities
 
@@ -77,3 +77,22 @@ def test_wrong_units_are_corrected_and_clean_quantities_stay(spark):
     assert all(found[n].q_status == "kept" and found[n].q == rows[n][5] for n in range(200))
     assert [(found[n].q_status, found[n].q and round(found[n].q)) for n in range(900, 907)] == [
         ("corrected", 10), ("corrected", 10), ("kept", 1), ("estimated", 10), ("missing", None), ("missing", None), ("kept", 0)]
+
+
+@pytest.mark.parametrize("cells", [1, 40, 1 << 15])
+def test_largest_lanes_are_exact_whatever_the_sketch_shows(spark, cells):
+    draw = random.Random(5)
+    rows = [(draw.choice((2020, 2021)), draw.randrange(9), draw.randrange(9), draw.choice(("10121", "010121", "7")),
+             draw.choice((0.001, 1.0, 2.5, 40.0)), None) for _ in range(1500)]
+    rows += [(2022, 1, 2, "7", 1.0, None), (2022, 1, 2, None, 9.0, None), (2022, 1, 3, "7", 0.0, None), (2022, 1, 3, "7", None, None)]
+    totals = defaultdict(float)
+    for year, exporter, importer, product, value, _ in rows:
+        if value and product:
+            totals[year, exporter, importer, product.zfill(6)] += value
+    want = set()
+    for year in (2020, 2021, 2022):
+        ranked = sorted((-round(value, 3), *lane[1:]) for lane, value in totals.items() if lane[0] == year)
+        want |= {(year, place, *lane, -value) for place, (value, *lane) in enumerate(ranked[:4], 1)}
+    flows = spark.createDataFrame(rows, FLOWS)
+    assert {tuple(row) for row in top_trade_lanes(flows, 4, cells).collect()} == want
+    assert top_trade_lanes(flows.limit(0)).count() == 0

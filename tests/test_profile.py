@@ -1,7 +1,11 @@
 """Table profiles and join-key discovery on small tables built by the tests."""
 
+import random
+
+import pytest
+
 from tradeflows.operators.profile import (
-    discover_join_keys, profile_table, renamed_key_columns, shared_key_columns,
+    discover_join_keys, profile_table, renamed_key_columns, shared_key_columns, value_distributions,
 )
 
 
@@ -45,3 +49,22 @@ def test_same_name_pairs_are_reported_once(spark):
     got = {(r["left_column"], r["right_column"]): (r["reason"], r["containment"], r["jaccard"])
            for r in discover_join_keys(left, [("products", right)]).collect()}
     assert got == {("code", "code"): ("same_name", 0.5, 1 / 3)}
+
+
+def test_quartiles_lie_within_the_stated_rank_error(spark):
+    draw = random.Random(6)
+    values = {"a": [draw.lognormvariate(0, 3) for _ in range(60_000)], "b": [7.0] * 900 + [float(k) for k in range(100)], "c": [None, float("nan")]}
+    rows = spark.createDataFrame([(name, x, 1, "text") for name, column in values.items() for x in column], "name string, `x.y` double, n int, other string")
+    found = {(row["name"], row.column_name): row for row in value_distributions(rows.repartition(6), by=["name"]).collect()}
+    assert len(found) == 6 and found["a", "n"].median == 1.0
+    for name in "ab":
+        row, column = found[name, "x.y"], values[name]
+        assert (row.present, row.missing, row.smallest, row.largest) == (len(column), 0, min(column), max(column))
+        for rank, value in ((0.25, row.lower_quartile), (0.5, row.median), (0.75, row.upper_quartile)):
+            below, up_to = sum(x < value for x in column) / len(column), sum(x <= value for x in column) / len(column)
+            assert below - 0.002 <= rank <= up_to + 0.002
+    assert tuple(found["c", "x.y"])[1:] == ("x.y", 0, 2, None, None, None, None, None)
+    whole = value_distributions(rows.where("n > 1")).collect()
+    assert [tuple(row) for row in whole] == [("x.y", 0, 0, *[None] * 5), ("n", 0, 0, *[None] * 5)]
+    with pytest.raises(ValueError, match="no number column"):
+        value_distributions(rows.select("other"))

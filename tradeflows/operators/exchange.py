@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflows.functions.text import pad_code
-from tradeflows.runtime import small_side
+from tradeflows.runtime import small_side, stage_table
+from tradeflows.schema import TOP_N
+
+# Cells per year in each of the two rows of the sketch of lane totals.
+SKETCH_CELLS = 1 << 15
 
 
 def expected_trade(clean: DataFrame, rounds: int = 20) -> DataFrame:
@@ -64,3 +68,42 @@ def export_growth_margins(clean: DataFrame) -> DataFrame:
     return lanes.groupBy("year", "exporter").agg(
         total("now", "before = 0").alias("won"), total("before", "now = 0").alias("lost"),
         total("before", "now > 0").alias("continued_before"), total("now", "before > 0").alias("continued_now"))
+
+
+def top_trade_lanes(clean: DataFrame, n: int = TOP_N, cells: int = SKETCH_CELLS) -> DataFrame:
+    """``year, place, exporter, importer, product, value`` of the ``n`` largest lanes of each year.
+
+    A lane is an exporter, an importer and a product; its value is exact, to three decimals.  Ties
+    go to the lower codes.  Flows without a value or a product are left out.
+
+    Only lanes that can be among the largest are added up one by one.  Hashed into cells,
+    lanes leave a sketch of a fixed size per year that tasks fill on their own and merge.  The total
+    of a cell is never below that of a lane in it.  The lanes of the ``n`` heaviest cells show what the
+    ``n``-th largest lane is worth at least, which rules out all lanes in a cell worth less.
+    """
+    lane = ["exporter", "importer", "product"]
+    flows = stage_table(clean.where("v > 0 and k is not null").select(
+        F.col("t").alias("year"), F.col("i").alias("exporter"), F.col("j").alias("importer"), pad_code(F.col("k")).alias("product"), "v"),
+        "lane-flows")
+    placed = flows.select("*", *[F.pmod(F.xxhash64(F.lit(row), *lane), F.lit(cells)).alias(f"cell{row}") for row in (0, 1)])
+    sketch = placed.select("year", "v", F.posexplode(F.array("cell0", "cell1")).alias("row", "cell"))
+    sketch = stage_table(sketch.groupBy("year", "row", "cell").agg(F.sum("v").alias("total")), "lane-sketch")
+
+    def largest(table: DataFrame, value: str, *ties: str) -> DataFrame:
+        order = Window.partitionBy("year").orderBy(F.desc(value), *ties)
+        return table.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n)
+
+    def cells_of(row: int, table: DataFrame) -> DataFrame:
+        return small_side(table.where(F.col("row") == row).select("year", F.col("cell").alias(f"cell{row}")))
+
+    heaviest = largest(sketch.where("row = 0"), "total", "cell")
+    seen = placed.join(cells_of(0, heaviest), ["year", "cell0"], "left_semi").groupBy("year", *lane).agg(F.sum("v").alias("value"))
+    least = largest(seen, "value").where(F.col("place") == n).select("year", F.col("value").alias("least"))
+    # The margin covers sums that differ by the order of addition, and the rounding of values.
+    enough = F.col("total") >= F.coalesce(F.col("least") * (1 - 1e-9) - 0.001, F.lit(0.0))
+    possible = stage_table(sketch.join(small_side(least), "year", "left").where(enough).select("year", "row", "cell"), "lane-cells")
+    totals = (
+        placed.join(cells_of(0, possible), ["year", "cell0"], "left_semi").join(cells_of(1, possible), ["year", "cell1"], "left_semi")
+        .groupBy("year", *lane).agg(F.round(F.sum("v"), 3).alias("value"))
+    )
+    return largest(totals, "value", *lane).select("year", "place", *lane, "value")

@@ -8,7 +8,9 @@ work is bounded by the number of distinct values, never by pairs of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +19,8 @@ from tradeflows.schema import INTEGER_PATTERN, NUMBER_PATTERN
 
 EXAMPLES = 5
 MIN_CONTAINMENT = 0.9
+# Size of the quantile sketches; a quartile is off by less than 0.2 % of the ranks.
+SKETCH_SIZE = 4096
 
 
 def _declared_type(dt: T.DataType) -> str | None:
@@ -82,6 +86,34 @@ def profile_table(df: DataFrame, order_by=None, examples: int = EXAMPLES) -> Dat
     )
 
 
+def value_distributions(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How the values of each number column are spread, for each group of the columns ``by``.
+
+    One row per group and column: column_name, present, missing, smallest, lower_quartile, median,
+    upper_quartile, largest.  NaN counts as missing; a column without a value has null figures.
+    Quartiles are values of the column, from sketches that tasks fill in one pass and merge,
+    so no column is sorted or shuffled.
+    """
+    def figures(column: str) -> Column:
+        value = F.col(f"`{column}`").cast("double")
+        value = F.when(~F.isnan(value), value)
+        sketch = F.kll_sketch_agg_double(value, SKETCH_SIZE)
+
+        def quantile(rank: float) -> Column:
+            return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(rank)))
+
+        return F.struct(
+            F.lit(column).alias("column_name"), F.count(value).alias("present"), (F.count(F.lit(1)) - F.count(value)).alias("missing"),
+            F.min(value).alias("smallest"), quantile(0.25).alias("lower_quartile"), quantile(0.5).alias("median"),
+            quantile(0.75).alias("upper_quartile"), F.max(value).alias("largest"))
+
+    numbers = [field.name for field in df.schema.fields if isinstance(field.dataType, T.NumericType) and field.name not in by]
+    if not numbers:
+        raise ValueError("no number column to describe")
+    groups = [F.col(f"`{name}`") for name in by]
+    return df.groupBy(*groups).agg(F.array(*map(figures, numbers)).alias("_figures")).select(*groups, F.inline("_figures"))
+
+
 def shared_key_columns(headers: DataFrame) -> DataFrame:
     """Column names shared by each unordered pair of distinct CSV header lines.
 

@@ -251,6 +251,11 @@ def export_growth_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.export_growth_margins(_release(spark, data_dir).clean())
 
 
+def top_trade_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest lanes of each year: who sells what to whom."""
+    return T.top_trade_lanes(_release(spark, data_dir).clean())
+
+
 def repair_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows with quantities in the wrong unit corrected and missing ones estimated."""
     return repair_flow_quantities(_release(spark, data_dir).union())
@@ -288,6 +293,11 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.profile_table(records, order_by=ROW_ID)
 
 
+def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range and quartiles of trade values and quantities in each year, missing ones counted."""
+    return P.value_distributions(_release(spark, data_dir).union().select("t", "v", "q"), by=["t"])
+
+
 def shared_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column names shared by each pair of distinct CSV headers of the folder."""
     listing = read_tables(spark, data_dir, ("flow_files",))["flow_files"]

@@ -431,6 +431,15 @@ SELECT t AS year, i AS exporter,
        coalesce(sum(now) FILTER (before IS NOT NULL), 0.0) AS continued_now
 FROM both_years GROUP BY t, i""")
 
+TOP_TRADE_LANES_SQL = _with(STATUS_CTE + f""",
+lanes AS (
+  SELECT t AS year, i AS exporter, j AS importer, {_PADDED} AS product, round(sum(v), 3) AS value
+  FROM clean WHERE v > 0 AND k IS NOT NULL GROUP BY ALL
+)""", """
+SELECT year, row_number() OVER (PARTITION BY year ORDER BY value DESC, exporter, importer, product) AS place,
+       exporter, importer, product, value
+FROM lanes QUALIFY place <= 10""")
+
 ORACLE_SQL = {
     "catalog_files": CATALOG_FILES_SQL,
     "scan_flows": SCAN_FLOWS_SQL,
@@ -443,6 +452,7 @@ ORACLE_SQL = {
     "cast_keys": CAST_KEYS_SQL,
     "repair_quantities": REPAIR_QUANTITIES_SQL,
     "export_growth_margins": EXPORT_GROWTH_MARGINS_SQL,
+    "top_trade_lanes": TOP_TRADE_LANES_SQL,
     "load_countries": LOAD_COUNTRIES_SQL,
     "load_products": LOAD_PRODUCTS_SQL,
     "read_table": READ_TABLE_SQL,
