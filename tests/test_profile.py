@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tradeflows.operators.profile import (
-    discover_join_keys, profile_table, renamed_key_columns, shared_key_columns, value_distributions,
+    discover_join_keys, estimate_key_overlaps, profile_table, renamed_key_columns, shared_key_columns, value_distributions,
 )
 
 
@@ -68,3 +68,20 @@ def test_quartiles_lie_within_the_stated_rank_error(spark):
     assert [tuple(row) for row in whole] == [("x.y", 0, 0, *[None] * 5), ("n", 0, 0, *[None] * 5)]
     with pytest.raises(ValueError, match="no number column"):
         value_distributions(rows.select("other"))
+
+
+@pytest.mark.parametrize("bits", [16, 12])
+def test_key_overlaps_lie_within_their_margin(spark, bits):
+    tables = {
+        "orders": spark.range(30_000).selectExpr("id % 20000 as customer", "cast(id as string) as `order.no`", "1.5D as price"),
+        "customers": spark.range(5_000, 25_000).selectExpr("id as number", "if(id % 2 = 0, '', null) as remark"),
+        "returns": spark.range(0, 60_000, 20).selectExpr("cast(id as string) as order_no"),
+        "prices": spark.range(3).selectExpr("2.5D as price"),
+    }
+    found = {tuple(row)[:4]: row for row in estimate_key_overlaps(tables, 0.0, bits).collect()}
+    want = {("orders", "customer", "customers", "number"): 0.75, ("customers", "number", "orders", "customer"): 0.75,
+            ("orders", "order.no", "returns", "order_no"): 0.05, ("returns", "order_no", "orders", "order.no"): 0.5}
+    assert found.keys() == want.keys()
+    for pair, share in want.items():
+        assert (found[pair].margin == 0) == (bits == 16) and abs(found[pair].containment - share) <= max(found[pair].margin, 1e-9)
+    assert {tuple(row)[:4] for row in estimate_key_overlaps(tables, 0.6, bits).collect()} == {pair for pair in want if want[pair] > 0.6}

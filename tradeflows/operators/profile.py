@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeflows.functions.text import missing_to_null
+from tradeflows.runtime import materialize
 from tradeflows.schema import INTEGER_PATTERN, NUMBER_PATTERN
 
 EXAMPLES = 5
 MIN_CONTAINMENT = 0.9
 # Size of the quantile sketches; a quartile is off by less than 0.2 % of the ranks.
 SKETCH_SIZE = 4096
+# Distinct values that a set sketch holds, as a power of two; smaller sets are compared exactly.
+SET_SKETCH_BITS = 16
 
 
 def _declared_type(dt: T.DataType) -> str | None:
@@ -268,3 +271,42 @@ def discover_join_keys(left: DataFrame, rights: list[tuple[str, DataFrame]],
         F.when(same_name, "same_name").otherwise("overlap").alias("reason"),
         "containment", "jaccard",
     ).orderBy(F.col("jaccard").desc_nulls_last(), "right_table", "left_column", "right_column")
+
+
+def estimate_key_overlaps(tables: dict[str, DataFrame], min_containment: float = MIN_CONTAINMENT,
+                          bits: int = SET_SKETCH_BITS) -> DataFrame:
+    """Column pairs of different tables whose values mostly occur in the other column too, estimated from set sketches.
+
+    ``left_table, left_column, right_table, right_column, containment, margin``: the share of the
+    left column's distinct values found on the right, and how far off the estimate may be (two
+    standard errors; 0 when both sets fit into their sketches).  Only integers are
+    compared with integers, and texts with texts; nulls and empty texts don't count.
+
+    Each table is read once, whatever the number of tables, and only one sketch per column
+    leaves a task.  Distinct values are never shuffled.
+    """
+    sketches = None
+    for name, df in tables.items():
+        keys = [c for c in df.columns if type_family(df.schema[c].dataType) in ("integer", "text")]
+        if not keys:
+            continue
+        part = df.agg(F.array(*[
+            F.struct(F.lit(name).alias("table"), F.lit(c).alias("column"), F.lit(type_family(df.schema[c].dataType)).alias("family"),
+                     F.theta_sketch_agg(F.col(f"`{c}`").cast("string"), bits).alias("sketch"))
+            for c in keys]).alias("_sketches")).select(F.inline("_sketches"))
+        sketches = part if sketches is None else sketches.union(part)
+    if sketches is None:
+        raise ValueError("no integer or text column to compare")
+    sketches = materialize(sketches.withColumn("size", F.theta_sketch_estimate("sketch")))
+    left, right = (sketches.select("family", *[F.col(c).alias(f"{side}_{c}") for c in ("table", "column", "sketch", "size")])
+                   for side in ("left", "right"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("left_sketch", "right_sketch"))
+    largest = F.greatest("left_size", "right_size")
+    compared = F.col("left_size") * (1 << bits) / largest
+    return (
+        left.join(right, "family").where("left_table != right_table and left_size > 0 and right_size > 0")
+        .select("left_table", "left_column", "right_table", "right_column",
+                F.least(shared / F.col("left_size"), F.lit(1.0)).alias("containment"),
+                F.when(largest < 1 << bits, 0.0).otherwise(1 / F.sqrt(compared)).alias("margin"))
+        .where(F.col("containment") >= min_containment)
+    )

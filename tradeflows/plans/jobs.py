@@ -304,6 +304,12 @@ def shared_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.shared_key_columns(listing.select("header"))
 
 
+def estimate_key_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of flows, countries and products that could join, estimated without comparing their values."""
+    left, lookups = _key_tables(spark, data_dir)
+    return P.estimate_key_overlaps({"flows": left, **dict(lookups)})
+
+
 def _key_tables(spark, data_dir):
     r = _release(spark, data_dir)
     left = r.clean().select("t", "i", "j", "k", "v", "q")
