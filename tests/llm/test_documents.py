@@ -290,6 +290,14 @@ def test_quality_separates_held_out_texts(spark):
     assert keep_good_texts(docs, learn_quality(docs, labels.where("false"))).count() == docs.count()
 
 
+def test_quality_cut_counts_every_label(spark):
+    # Made-up texts of hexadecimal digits, labelled without regard to their content.
+    docs = spark.range(30_000).selectExpr("id as doc_id", "replace(sha2(string(id), 512), 'e', ' ') as text")
+    labels = docs.selectExpr("doc_id", "int(crc32(binary(string(doc_id))) % 3 = 0) as quality")
+    kept = keep_good_texts(docs, learn_quality(docs, labels)).count()
+    assert abs(kept - labels.where("quality = 1").count()) <= 3
+
+
 def test_licenses_are_inherited_from_the_nearest_directory(spark):
     files = [
         ("LICENSE", "Released under the MIT License."), ("main.py", "print()"), ("lib/a.c", None),
