@@ -36,6 +36,13 @@ def test_round_trip(spark, odd, scratch, fmt):
     assert W.read_data(spark, path, fmt, ENRICHED_SCHEMA).count() == 1
 
 
+def test_long_csv_output_is_dealt_over_files(spark, scratch):
+    path = os.path.join(scratch, "long.csv")
+    W.write_csv(spark.range(0, 1_200_000, 1, 1), path)
+    assert len([name for name in os.listdir(path) if name.startswith("part-")]) == 3
+    assert W.read_csv(spark, path, spark.range(1).schema).distinct().count() == 1_200_000
+
+
 def test_feather_files_are_plain_arrow_ipc(spark, odd, scratch):
     path = os.path.join(scratch, "flows.feather")
     W.write_feather(odd, path)
