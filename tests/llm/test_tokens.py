@@ -7,6 +7,7 @@ import io
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tradeflows.llm.jobs import tokenizer_file
@@ -37,6 +38,16 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark, docs):
         assert row.back == (text or "")
 
 
+def test_many_lists_of_ids_decode_like_single_ones():
+    model = PieceModel(tokenizer_file("piece_bpe_32k.model"))
+    byte = model.byte_ids[0xC3]  # begins a letter of two bytes, so alone it is no text
+    lists = [[1], None, [], *(np.frombuffer(model.encode(text or ""), "<i4").tolist() for text in TEXTS)]
+    for ids in (lists, [*lists, [byte]]):
+        expected = [None if row is None else model.decode(row) for row in ids]
+        assert model.decode_all(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == expected
+        assert model.decode_all(pa.array(ids, pa.list_(pa.int32())).slice(2)).to_pylist() == expected[2:]
+
+
 def test_long_text_is_committed_in_a_window():
     model = PieceModel(tokenizer_file("piece_bpe_32k.model"))
     text = "international" * 2000

@@ -18,6 +18,7 @@ from functools import lru_cache, partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from tradeflows.llm.memo import Memo
@@ -43,6 +44,7 @@ class PieceModel:
         self.contents = [bytes_of.get(k, b"") for k in ids]
         for piece, k in self.ids.items():
             self.contents[k] = piece.replace(SPACE, " ").encode()
+        self.content_array = pa.array(self.contents, pa.binary())
         self.longest = max(map(len, self.ids), default=1)
         # If no piece joins letters with other characters, or goes on over a blank,
         # a text is encoded word by word and frequent words are remembered.
@@ -155,6 +157,18 @@ class PieceModel:
         """Text of ids; the blank put before every text is taken off again."""
         return b"".join(map(self.contents.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """Texts of many lists of ids at once, as ``decode`` gives them; a null list gives null."""
+        first, last = ids.offsets[0].as_py(), ids.offsets[-1].as_py()
+        contents = self.content_array.take(ids.values.slice(first, last - first))
+        joined = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, first), contents), b"")
+        joined = pc.if_else(ids.is_valid(), joined, None)
+        try:
+            return pc.replace_substring_regex(joined.cast(pa.string()), r"\A ", "")
+        except pa.ArrowInvalid:  # some bytes are not UTF-8
+            texts = [None if text is None else text.decode("utf-8", "replace").removeprefix(" ") for text in joined.to_pylist()]
+            return pa.array(texts, pa.string())
+
 
 @lru_cache(maxsize=1)
 def _model(serialized: bytes) -> PieceModel:
@@ -185,6 +199,8 @@ def decode_pieces(serialized: bytes):
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         model = _model(serialized)
-        return pa.array([None if row.values is None else model.decode(row.values.to_pylist()) for row in ids], pa.string())
+        # A few texts at a time, as their pieces take several times the room of the text.
+        texts = [model.decode_all(ids.slice(first, 500)) for first in range(0, len(ids), 500)]
+        return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     return decode
