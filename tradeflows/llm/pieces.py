@@ -183,6 +183,7 @@ def encode_pieces(serialized: bytes):
     """
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # what the batch before took
         model = _model(serialized)
         found = [model.encode(text.as_py() or "") for text in texts]
         offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)])

@@ -172,12 +172,16 @@ SET_SCHEMA = "doc_id long, digest string, n_points long, " + ", ".join(f"{name}
 
 def _set_batches(batches, words: int):
     for batch in batches:
-        sets = list(shingle_sets(batch.column("text"), words))
-        if sets:
-            sketches = np.array([sketch(found) for found in sets])
-            digests = [blake2b(found.tobytes(), digest_size=16).hexdigest() for found in sets]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(digests), pa.array(map(len, sets), pa.int64()),
-                                   *map(pa.array, sketches.T.copy())], ["doc_id", "digest", "n_points", *SKETCH])
+        # Workers go on from task to task; memory that the work before took is given back first.
+        pa.default_memory_pool().release_unused()
+        sketches, digests, sizes = [], [], []
+        for found in shingle_sets(batch.column("text"), words):
+            sketches.append(sketch(found))
+            digests.append(blake2b(found.tobytes(), digest_size=16).hexdigest())
+            sizes.append(len(found))
+        if sizes:
+            yield pa.record_batch([batch.column("doc_id"), pa.array(digests), pa.array(sizes, pa.int64()),
+                                   *map(pa.array, np.array(sketches).T.copy())], ["doc_id", "digest", "n_points", *SKETCH])
 
 
 def _key_batches(batches, words: int, percent: int, common: np.ndarray, crowded: np.ndarray):
